@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from fleetwatch.schemas import PAYLOAD_SCHEMA, PAYLOAD_TEXT_SCHEMA
 
-JSON_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+# The wire's own time format is tried first; other ISO-8601 forms and epoch seconds go
+# through Spark's fallback parser.
+JSON_OPTIONS = {
+    "timeZone": "UTC",
+    "allowSingleQuotes": "true",
+    "mode": "PERMISSIVE",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "enableDateTimeParsingFallback": "true",
+}
 
 # A measure's text is valid when, trimmed, it is a decimal number (optionally
 # with an exponent) or one of the three IEEE special values as JSON writes them.

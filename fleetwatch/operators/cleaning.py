@@ -37,17 +37,19 @@ def parse_payload(df: DataFrame, column: str = "raw_payload", keep=BRONZE_COLUMN
     """Parse the payload once and flatten it next to the ``keep`` columns.
 
     Measures come out as doubles (NULL when not a number), the other fields
-    typed.  The payload column is parsed a single time: the parsed struct is
-    materialised in one projection and its fields read from it.
+    typed.  The parsed struct is emitted through a generator
+    (``inline(array(...))``): predicates on the parsed fields then stay above
+    it, whereas through a plain projection the optimizer would push them
+    into the scan and repeat the JSON parse once per referenced field.
     """
     kept = [c for c in keep if c in df.columns]
-    parsed = df.select(*kept, parse_payload_column(column).alias("_p"))
+    parsed = df.select(*kept, F.inline(F.array(parse_payload_column(column))))
     return parsed.select(
         *kept,
-        F.col("_p.device_id").alias("device_id"),
-        F.col("_p.event_time").alias("event_time"),
-        *[measure_value(F.col(f"_p.{m}")).alias(m) for m in MEASURES],
-        F.col("_p.injected_anomaly").alias("injected_anomaly"),
+        "device_id",
+        "event_time",
+        *[measure_value(F.col(m)).alias(m) for m in MEASURES],
+        "injected_anomaly",
     )
 
 

@@ -357,3 +357,99 @@ def backfill_time_range(spark: SparkSession, root: str, start=None, end=None, z:
         backfill(spark, bronze, f"{out}/silver", f"{out}/gold", start, end, z)
     gold = read_table(spark, f"{out}/gold")
     return gold.where((F.col("window.start") >= start) & (F.col("window.start") < end)).select(*rules.GOLD_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
+# A bounded stream emits exactly the windows the watermark has closed: those ending at or
+# before the greatest event time minus the five-minute delay.
+
+_CLOSED = "(SELECT max(event_time) - INTERVAL 5 MINUTE FROM silver_readings)"
+
+DETECT_SILVER_TO_GOLD_SQL = f"""
+WITH s AS (
+  SELECT make_timestamp(epoch_us(event_time) // 60000000 * 60000000) AS ws, device_id,
+         avg(temperature_c) AS temp_mean, stddev_samp(temperature_c) AS temp_std,
+         avg(vibration_mm_s) AS vib_mean, stddev_samp(vibration_mm_s) AS vib_std
+  FROM silver_readings GROUP BY 1, 2),
+f AS (
+  SELECT *, coalesce(temp_std IS NOT NULL AND abs(temp_mean) > 3.0 * temp_std, false) AS is_temp_anomaly,
+            coalesce(vib_std IS NOT NULL AND abs(vib_mean) > 3.0 * vib_std, false) AS is_vibration_anomaly
+  FROM s WHERE ws + INTERVAL 1 MINUTE <= {_CLOSED})
+SELECT {{'start': ws, 'end': ws + INTERVAL 1 MINUTE}} AS "window", device_id, temp_mean, temp_std, vib_mean, vib_std,
+       is_temp_anomaly, is_vibration_anomaly,
+       CASE WHEN is_temp_anomaly AND is_vibration_anomaly THEN 'critical'
+            WHEN is_temp_anomaly OR is_vibration_anomaly THEN 'warning' ELSE 'normal' END AS alert_severity
+FROM f
+"""
+
+STREAM_SLIDING_STATS_SQL = f"""
+WITH e AS (
+  SELECT make_timestamp(epoch_us(event_time) // 60000000 * 60000000 - k * 60000000) AS ws, device_id,
+         temperature_c, vibration_mm_s
+  FROM silver_readings, range(0, 5) AS r(k))
+SELECT {{'start': ws, 'end': ws + INTERVAL 5 MINUTE}} AS "window", device_id, count(*) AS readings,
+       avg(temperature_c) AS temp_mean, max(temperature_c) AS temp_max,
+       avg(vibration_mm_s) AS vib_mean, max(vibration_mm_s) AS vib_max
+FROM e WHERE ws + INTERVAL 5 MINUTE <= {_CLOSED} GROUP BY ws, device_id
+"""
+
+STREAM_WINDOW_ZSCORE_SQL = f"""
+WITH s AS (
+  SELECT make_timestamp(epoch_us(event_time) // 60000000 * 60000000) AS ws, device_id, count(*) AS readings,
+         avg(temperature_c) AS tm, stddev_samp(temperature_c) AS ts, min(temperature_c) AS tmin,
+         max(temperature_c) AS tmax, avg(vibration_mm_s) AS vm, stddev_samp(vibration_mm_s) AS vs,
+         min(vibration_mm_s) AS vmin, max(vibration_mm_s) AS vmax
+  FROM silver_readings GROUP BY 1, 2),
+p AS (
+  SELECT ws, device_id, readings,
+         CASE WHEN ts IS NOT NULL AND ts <> 0 THEN greatest(tmax - tm, tm - tmin) / ts END AS temp_spread,
+         CASE WHEN vs IS NOT NULL AND vs <> 0 THEN greatest(vmax - vm, vm - vmin) / vs END AS vib_spread
+  FROM s WHERE ws + INTERVAL 1 MINUTE <= {_CLOSED})
+SELECT {{'start': ws, 'end': ws + INTERVAL 1 MINUTE}} AS "window", device_id, readings, temp_spread, vib_spread,
+       coalesce(temp_spread > 3.0, false) AS temp_outlier, coalesce(vib_spread > 3.0, false) AS vib_outlier
+FROM p
+"""
+
+STREAM_DEVICE_SESSIONS_SQL = f"""
+WITH o AS (
+  SELECT device_id, event_time, lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS prev
+  FROM silver_readings),
+m AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR event_time - prev >= INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY device_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS s
+  FROM o),
+g AS (
+  SELECT device_id, min(event_time) AS session_start, max(event_time) + INTERVAL 5 MINUTE AS session_end,
+         count(*) AS readings
+  FROM m GROUP BY device_id, s)
+SELECT * FROM g WHERE session_end <= {_CLOSED}
+"""
+
+STREAM_BATCH_PARITY_SQL = """
+SELECT {'start': TIMESTAMP '2000-01-01', 'end': TIMESTAMP '2000-01-01'} AS "window", 'none' AS device_id,
+       'none' AS side
+WHERE false
+"""
+
+DEDUP_SILVER_HISTORY_KEYS_SQL = """
+SELECT DISTINCT device_id, event_time FROM silver_readings
+"""
+
+REGRADE_ALERTS_SQL = """
+WITH f AS (
+  SELECT "window", device_id, temp_mean, temp_std, vib_mean, vib_std,
+         coalesce(temp_std IS NOT NULL AND abs(temp_mean) > 2.5 * temp_std, false) AS is_temp_anomaly,
+         coalesce(vib_std IS NOT NULL AND abs(vib_mean) > 2.5 * vib_std, false) AS is_vibration_anomaly
+  FROM gold_alerts)
+SELECT *, CASE WHEN is_temp_anomaly AND is_vibration_anomaly THEN 'critical'
+               WHEN is_temp_anomaly OR is_vibration_anomaly THEN 'warning' ELSE 'normal' END AS alert_severity
+FROM f
+"""
+
+EXPORT_DAILY_PARTITIONS_SQL = """
+SELECT *, CAST(make_timestamp(epoch_us(event_time) // 86400000000 * 86400000000) AS DATE) AS day FROM silver_readings
+"""
+
+COMPACT_TABLE_SQL = """
+SELECT * FROM bronze_readings
+"""

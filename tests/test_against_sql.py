@@ -56,3 +56,27 @@ CASES = [
 def test_job_matches_sql(spark, data_dir, scale, job, sql):
     root = f"{data_dir}/{scale}"
     assert_same_rows(job(spark, root), sql, root)
+
+
+STREAM_CASES = [
+    (layers.detect_silver_to_gold, layers.DETECT_SILVER_TO_GOLD_SQL),
+    (layers.stream_sliding_stats, layers.STREAM_SLIDING_STATS_SQL),
+    (layers.stream_window_zscore, layers.STREAM_WINDOW_ZSCORE_SQL),
+    (layers.stream_device_sessions, layers.STREAM_DEVICE_SESSIONS_SQL),
+    (layers.stream_batch_parity, layers.STREAM_BATCH_PARITY_SQL),
+    (layers.regrade_alerts, layers.REGRADE_ALERTS_SQL),
+    (layers.export_daily_partitions, layers.EXPORT_DAILY_PARTITIONS_SQL),
+    (layers.compact_table, layers.COMPACT_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_and_write_jobs_match_sql(spark, data_dir, job, sql):
+    root = f"{data_dir}/sf0.01"
+    assert_same_rows(job(spark, root), sql, root)
+
+
+def test_dedup_silver_history_keys(spark, data_dir):
+    root = f"{data_dir}/odd"
+    out = layers.dedup_silver_history(spark, root)
+    assert_same_rows(out.select("device_id", "event_time"), layers.DEDUP_SILVER_HISTORY_KEYS_SQL, root)
