@@ -15,19 +15,24 @@ _FN = {"max": F.max, "sum": F.sum, "min": F.min}
 
 
 def prefix_aggregate(df: DataFrame, keys, buckets, order, value: str, out: str,
-                     how: str = "max", inclusive: bool = False) -> DataFrame:
+                     how: str = "max", inclusive: bool = False, strict_order: bool = False) -> DataFrame:
     """Add ``out``: ``how`` (max, min or sum) of ``value`` over the rows before this one.
 
     Rows are ordered per ``keys`` by ``buckets`` then ``order``; ``buckets``
     must be columns of ``df`` that are non-decreasing along that order.  With
-    ``inclusive`` the row itself is counted.  NULL when there is no earlier row
-    (for max and min) or the sum of nothing (for sum).
+    ``inclusive`` the row itself is counted.  With ``strict_order`` (one
+    numeric ``order`` column) rows tied with this one in the order are left
+    out too, so only strictly earlier rows count.  NULL when there is no
+    earlier row (for max and min) or the sum of nothing (for sum).
     """
     keys, buckets, order = list(keys), list(buckets), list(order)
     fn = _FN[how]
     frame_end = Window.currentRow if inclusive else -1
-    local_w = (Window.partitionBy(*keys, *buckets).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, frame_end))
+    local_w = Window.partitionBy(*keys, *buckets).orderBy(*order)
+    if strict_order:
+        local_w = local_w.rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        local_w = local_w.rowsBetween(Window.unboundedPreceding, frame_end)
     local = df.withColumn("_local", fn(value).over(local_w))
     totals = df.groupBy(*keys, *buckets).agg(fn(value).alias("_bucket_total"))
     carry_w = Window.partitionBy(*keys).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
