@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_Z
+from fleetwatch.functions.columns import canonical_device_id
 from fleetwatch.operators import approx, evaluation, history, rules, stats
 from fleetwatch.plans.common import load
 
@@ -117,8 +118,6 @@ def approx_lateness_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def device_id_variants(spark: SparkSession, root: str) -> DataFrame:
     """Device ids written in more than one way across readings and incidents."""
-    from fleetwatch.functions.columns import canonical_device_id
-
     silver = load(spark, root, "silver_readings").groupBy("device_id").agg(
         F.count(F.lit(1)).alias("silver_rows"))
     incidents = load(spark, root, "incidents").groupBy("device_id").agg(
@@ -329,3 +328,17 @@ HEAVY_HITTER_DEVICES_SQL = """
 SELECT device_id, count(*) AS est_rows, count(*) / (SELECT count(*) FROM silver_readings) AS share
 FROM silver_readings GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM silver_readings)
 """
+
+DEVICE_ID_VARIANTS_SQL = """
+WITH forms AS (
+  SELECT coalesce(s.device_id, i.device_id) AS variant, coalesce(s.n, 0) AS silver_rows,
+         coalesce(i.n, 0) AS incident_rows
+  FROM (SELECT device_id, count(*) AS n FROM silver_readings GROUP BY 1) s
+  FULL OUTER JOIN (SELECT device_id, count(*) AS n FROM incidents GROUP BY 1) i ON s.device_id = i.device_id),
+c AS (
+  SELECT regexp_replace(lower(regexp_replace(variant, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')), '\\p{Pd}', '-', 'g')
+           AS canonical, variant, silver_rows, incident_rows
+  FROM forms)
+SELECT canonical, variant, silver_rows, incident_rows FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY 1 HAVING count(*) >= 2)
+"""
