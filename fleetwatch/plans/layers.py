@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from fleetwatch.config import DEFAULT_Z, WATERMARK_DELAY
 from fleetwatch.functions.columns import utc_day
 from fleetwatch.operators import cleaning, history, rules, stats, topic
-from fleetwatch.operators.messages import capture_raw
 from fleetwatch.plans.common import load, source_path
-from fleetwatch.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, MESSAGE_SCHEMA, SILVER_SCHEMA
+from fleetwatch.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from fleetwatch.sources.tables import (
-    append_stream,
+    path_exists,
     read_messages,
     read_table,
     read_table_stream,
@@ -324,7 +323,7 @@ def backfill(spark: SparkSession, bronze: DataFrame, silver_path: str, gold_path
     for path, new, time_col, schema in ((silver_path, new_silver, "event_time", SILVER_SCHEMA),
                                         (gold_path, new_gold, "window.start", GOLD_SCHEMA)):
         merged = new
-        if _exists(spark, path):
+        if path_exists(spark, path):
             old = read_table(spark, path)
             t = F.col(time_col)
             outside = ~((t >= F.lit(start).cast("timestamp")) & (t < F.lit(end).cast("timestamp")))
@@ -334,12 +333,6 @@ def backfill(spark: SparkSession, bronze: DataFrame, silver_path: str, gold_path
         write_table(merged, path, mode="overwrite", partition_by=["hour"], dynamic_overwrite=True)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def backfill_time_range(spark: SparkSession, root: str, start=None, end=None, z: float = DEFAULT_Z) -> DataFrame:
     """Backfill silver and gold from bronze for ``[start, end)``; by default every whole minute bronze holds.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.config import MEASURES, WATERMARK_SECONDS
+from fleetwatch.config import WATERMARK_SECONDS
 from fleetwatch.functions.columns import floor_time, seconds_between
 from fleetwatch.operators import cleaning, topic
-from fleetwatch.operators.messages import encode_messages, order_for_publish
+from fleetwatch.operators.messages import WIRE_DECIMALS, encode_messages, order_for_publish, payload_json
 from fleetwatch.operators.rules import detect
 from fleetwatch.operators.sequence import prefix_aggregate
 from fleetwatch.plans.common import load
@@ -127,34 +127,21 @@ def gold_silver_consistency(spark: SparkSession, root: str, tolerance: float = 1
 
 def roundtrip_encode_parse(spark: SparkSession, root: str) -> DataFrame:
     """Readings whose message encoding does not parse back to the same (rounded) values."""
-    from fleetwatch.operators.messages import WIRE_DECIMALS
-
-    silver = load(spark, root, "silver_readings")
-    withvalue = silver.withColumn("raw_payload", _encoded_value())
-    parsed = cleaning.parse_payload(withvalue.select(*[F.col(c).alias(f"_o_{c}") for c in cleaning.READING_COLUMNS],
-                                                     "raw_payload"),
-                                    keep=tuple(f"_o_{c}" for c in cleaning.READING_COLUMNS))
-    checks = [
-        ("device_id", ~F.col("device_id").eqNullSafe(F.col("_o_device_id"))),
-        ("event_time", ~F.col("event_time").eqNullSafe(F.col("_o_event_time"))),
-    ]
-    for m, d in WIRE_DECIMALS.items():
-        checks.append((m, ~F.col(m).eqNullSafe(F.bround(F.col(f"_o_{m}"), d))))
-    checks.append(("injected_anomaly", ~F.col("injected_anomaly").eqNullSafe(F.col("_o_injected_anomaly"))))
+    originals = [F.col(c).alias(f"_o_{c}") for c in cleaning.READING_COLUMNS]
+    encoded = load(spark, root, "silver_readings").select(*originals, payload_json().alias("raw_payload"))
+    parsed = cleaning.parse_payload(encoded, keep=tuple(f"_o_{c}" for c in cleaning.READING_COLUMNS))
+
+    def changed(name, original):
+        return ~F.col(name).eqNullSafe(original)
+
+    checks = [(c, changed(c, F.col(f"_o_{c}"))) for c in ("device_id", "event_time")]
+    checks += [(m, changed(m, F.bround(F.col(f"_o_{m}"), d))) for m, d in WIRE_DECIMALS.items()]
+    checks.append(("injected_anomaly", changed("injected_anomaly", F.col("_o_injected_anomaly"))))
     fields = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
     return parsed.select(F.col("_o_device_id").alias("device_id"), F.col("_o_event_time").alias("event_time"),
                          F.explode(fields).alias("field"))
 
 
-def _encoded_value():
-    from fleetwatch.operators.messages import WIRE_DECIMALS, WIRE_TIME_FORMAT
-
-    payload = F.struct(F.col("device_id"), F.col("event_time"),
-                       *[F.bround(F.col(m), d).alias(m) for m, d in WIRE_DECIMALS.items()],
-                       F.col("injected_anomaly"))
-    return F.to_json(payload, {"timestampFormat": WIRE_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "false"})
-
-
 def publish_readings_as_messages(spark: SparkSession, root: str, partitions: int = 6) -> DataFrame:
     """Readings as keyed messages, one device per partition, in event-time order per device."""
     messages = order_for_publish(encode_messages(load(spark, root, "silver_readings")), partitions)

@@ -25,9 +25,26 @@ def read_table(spark: SparkSession, path: str, format: str = "parquet", schema=N
     return reader.load(path)
 
 
-def _stream_path(path: str) -> str:
-    # A file stream lists a folder or a glob; a glob also admits a single-file table.
-    return path if any(ch in path for ch in "*?[") else path.rstrip("/") + "*"
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """A file stream lists a folder; a single-file table becomes a glob matching only that file."""
+    path = path.rstrip("/")
+    if any(ch in path for ch in "*?[") or not is_file(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_table_stream(spark: SparkSession, path: str, schema, format: str = "parquet",
@@ -36,7 +53,7 @@ def read_table_stream(spark: SparkSession, path: str, schema, format: str = "par
     reader = spark.readStream.format(format)
     if format != "delta":
         reader = reader.schema(schema)
-        path = _stream_path(path)
+        path = _stream_path(spark, path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
@@ -64,7 +81,7 @@ def read_messages(spark: SparkSession, source: str, format: str = "kafka", topic
     reader = spark.readStream.format(format).schema(MESSAGE_SCHEMA)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(_stream_path(source))
+    return reader.load(_stream_path(spark, source))
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, format: str = "parquet",
