@@ -189,3 +189,27 @@ def alert_episodes(alerts: DataFrame) -> DataFrame:
     worst = F.when(F.col("critical_windows") > 0, "critical").otherwise("warning")
     return g.select("device_id", "episode_start", "episode_end", "windows", "critical_windows",
                     worst.alias("worst"))
+
+
+def rerun_conflicts(alerts: DataFrame) -> DataFrame:
+    """Alert keys stored more than once, split into exact repeats and reruns that disagree.
+
+    ``rows`` counts the stored rows of the key, ``versions`` its distinct
+    (flags, severity) combinations; ``conflicting`` is true when the copies
+    disagree on the grade, which is what a rerun with another threshold leaves.
+    """
+    grade = F.struct("is_temp_anomaly", "is_vibration_anomaly", "alert_severity")
+    g = alerts.groupBy("window", "device_id").agg(F.count(F.lit(1)).alias("rows"),
+                                                  F.count_distinct(grade).alias("versions"),
+                                                  F.max(severity_rank("alert_severity")).alias("_rank"))
+    return g.where(F.col("rows") > 1).select(
+        "window", "device_id", "rows", "versions", (F.col("versions") > 1).alias("conflicting"),
+        _rank_to_severity().alias("worst_severity"))
+
+
+def daily_uptime(silver: DataFrame) -> DataFrame:
+    """Per UTC day and device: minutes with at least one reading, and their share of the day."""
+    minutes = silver.select(utc_day("event_time").alias("day"), "device_id",
+                            floor_time("event_time", 60).alias("_minute"))
+    g = minutes.groupBy("day", "device_id").agg(F.count_distinct("_minute").alias("reporting_minutes"))
+    return g.withColumn("uptime_share", F.col("reporting_minutes") / F.lit(1440.0))

@@ -342,3 +342,16 @@ c AS (
 SELECT canonical, variant, silver_rows, incident_rows FROM c
 WHERE canonical IN (SELECT canonical FROM c GROUP BY 1 HAVING count(*) >= 2)
 """
+
+
+def device_uptime_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes per UTC day in which each device reported, and their share of the day."""
+    return history.daily_uptime(load(spark, root, "silver_readings"))
+
+
+DEVICE_UPTIME_DAILY_SQL = f"""
+SELECT {_DAY_SQL.format(c='event_time')} AS day, device_id,
+       count(DISTINCT epoch_us(event_time) // 60000000) AS reporting_minutes,
+       count(DISTINCT epoch_us(event_time) // 60000000) / 1440.0 AS uptime_share
+FROM silver_readings GROUP BY 1, 2
+"""

@@ -127,3 +127,18 @@ SELECT device_id, min(w.start) AS episode_start, max(w."end") AS episode_end, co
        CASE WHEN count(*) FILTER (WHERE severity = 'critical') > 0 THEN 'critical' ELSE 'warning' END AS worst
 FROM numbered GROUP BY device_id, ep
 """
+
+
+def gold_rerun_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert keys stored more than once: exact repeats versus reruns that changed the grade."""
+    return history.rerun_conflicts(load(spark, root, "gold_alerts"))
+
+
+GOLD_RERUN_CONFLICTS_SQL = """
+SELECT "window", device_id, count(*) AS rows,
+       count(DISTINCT (is_temp_anomaly, is_vibration_anomaly, alert_severity)) AS versions,
+       count(DISTINCT (is_temp_anomaly, is_vibration_anomaly, alert_severity)) > 1 AS conflicting,
+       CASE max(CASE alert_severity WHEN 'critical' THEN 3 WHEN 'warning' THEN 2 WHEN 'normal' THEN 1 ELSE 0 END)
+            WHEN 3 THEN 'critical' WHEN 2 THEN 'warning' WHEN 1 THEN 'normal' END AS worst_severity
+FROM gold_alerts GROUP BY 1, 2 HAVING count(*) > 1
+"""

@@ -15,6 +15,9 @@ CASES = [
     (reports.hourly_severity_counts, reports.HOURLY_SEVERITY_COUNTS_SQL),
     (reports.severity_transitions, reports.SEVERITY_TRANSITIONS_SQL),
     (reports.alert_episodes, reports.ALERT_EPISODES_SQL),
+    (reports.gold_rerun_conflicts, reports.GOLD_RERUN_CONFLICTS_SQL),
+    (readings.device_uptime_daily, readings.DEVICE_UPTIME_DAILY_SQL),
+    (readings.device_id_variants, readings.DEVICE_ID_VARIANTS_SQL),
     (readings.grade_windows_batch, readings.GRADE_WINDOWS_BATCH_SQL),
     (readings.pressure_window_stats, readings.PRESSURE_WINDOW_STATS_SQL),
     (readings.multi_resolution_rollup, readings.MULTI_RESOLUTION_ROLLUP_SQL),

@@ -241,3 +241,21 @@ def test_no_python_in_plan(spark, odd, job):
 def test_device_windows_are_split_by_time(spark, odd):
     plan = _plan(readings.rolling_zscore_flags(spark, odd))
     assert "Window" in plan and "_b" in plan
+
+
+def test_lateness_quantiles_within_rank_tolerance(spark, odd):
+    got = {(r["topic"], r["partition"]): r for r in readings.approx_lateness_quantiles(spark, odd).collect()}
+    delays = collections.defaultdict(list)
+    for m in ref.rows(odd, "sensor_messages"):
+        text = None if m["value"] is None else m["value"].decode("utf-8", "replace")
+        if ref.reason(text) is None:
+            f, _ = ref.parse(text)
+            delays[(m["topic"], m["partition"])].append((ref.as_utc(m["timestamp"]) - f["event_time"]).total_seconds())
+    assert set(got) == set(delays)
+    for key, xs in delays.items():
+        xs = np.sort(xs)
+        assert got[key]["rows"] == len(xs)
+        for q, name in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            v = got[key][name]
+            lo, hi = np.searchsorted(xs, v - 1e-6, "left"), np.searchsorted(xs, v + 1e-6, "right")
+            assert lo - 0.01 * len(xs) - 1 <= q * len(xs) <= hi + 0.01 * len(xs) + 1, (key, name)
