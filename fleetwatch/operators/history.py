@@ -13,7 +13,7 @@ from fleetwatch.config import MEASURES
 from fleetwatch.functions.columns import floor_time, utc_day
 from fleetwatch.functions.rules import severity_rank
 from fleetwatch.operators.cleaning import READING_COLUMNS
-from fleetwatch.operators.sequence import prefix_aggregate
+from fleetwatch.operators.sequence import sessions_by_gap
 
 
 def _rank_to_severity():
@@ -140,21 +140,15 @@ def device_daily_summary(silver: DataFrame, alerts: DataFrame) -> DataFrame:
 def activity_sessions(silver: DataFrame, gap_seconds: int = 300, bucket_seconds: int = 3_600) -> DataFrame:
     """Reporting sessions per device: a silence of ``gap_seconds`` or more starts a new one.
 
-    Each reading looks up the time of the device's previous reading, and then
-    the start of its session (the latest session start at or before it), with
-    two bucketed prefix scans; sessions are then a plain aggregation.
+    Sessions are found per (device, hour) and stitched across hours, so a
+    device with a third of all readings still spreads over many tasks.
     """
-    t = F.unix_micros("event_time")
-    base = silver.select("device_id", "event_time", "injected_anomaly", t.alias("_t"),
-                         F.floor(t / F.lit(bucket_seconds * 1_000_000)).cast("long").alias("_b"))
-    prev = prefix_aggregate(base, ["device_id"], ["_b"], ["_t"], "_t", "_prev", "max")
-    starts = prev.withColumn("_start", F.when(
-        F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap_seconds * 1_000_000), F.col("_t")))
-    owner = prefix_aggregate(starts, ["device_id"], ["_b"], ["_t"], "_start", "_session", "max", inclusive=True)
-    return owner.groupBy("device_id", "_session").agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("injected_anomaly")).alias("spikes"),
-    ).drop("_session")
+    base = silver.select("device_id", "injected_anomaly", F.unix_micros("event_time").alias("_t"))
+    aggs = {"readings": (F.count(F.lit(1)), F.sum), "spikes": (F.count_if(F.col("injected_anomaly")), F.sum)}
+    found = sessions_by_gap(base, ["device_id"], "_t", gap_seconds * 1_000_000, bucket_seconds * 1_000_000, aggs)
+    return found.select("device_id", F.timestamp_micros("_first").alias("session_start"),
+                        F.timestamp_micros("_last").alias("session_end"),
+                        F.col("readings").cast("long").alias("readings"), F.col("spikes").cast("long").alias("spikes"))
 
 
 def collapse_alerts(alerts: DataFrame) -> DataFrame:

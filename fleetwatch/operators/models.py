@@ -9,7 +9,7 @@ readings is ever gathered in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.sequence import prefix_aggregate
+from fleetwatch.operators.sequence import prefix_aggregates
 
 CLIP_MEASURES = ("temperature_c", "vibration_mm_s")
 
@@ -175,9 +175,8 @@ def spike_features(readings: DataFrame, bucket_seconds: int = 3_600) -> DataFram
                            F.when(_finite(F.col("temperature_c")), F.col("temperature_c")).alias("_tv"),
                            F.when(_finite(F.col("vibration_mm_s")), F.col("vibration_mm_s")).alias("_vv"))
     base = base.withColumns({"_tn": F.col("_tv").isNotNull().cast("long"), "_vn": F.col("_vv").isNotNull().cast("long")})
-    out = base
-    for value, name in (("_tv", "_ts"), ("_tn", "_tc"), ("_vv", "_vs"), ("_vn", "_vc")):
-        out = prefix_aggregate(out, ["device_id"], ["_b"], ["_t"], value, name, "sum", strict_order=True)
+    sums = {"_ts": ("sum", "_tv"), "_tc": ("sum", "_tn"), "_vs": ("sum", "_vv"), "_vc": ("sum", "_vn")}
+    out = prefix_aggregates(base, ["device_id"], ["_b"], ["_t"], sums, strict_order=True)
     t_ratio = F.col("_tv") / (F.col("_ts") / F.col("_tc"))
     v_ratio = F.col("_vv") / (F.col("_vs") / F.col("_vc"))
 

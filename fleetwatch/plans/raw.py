@@ -30,27 +30,38 @@ def finite_only_refine(spark: SparkSession, root: str) -> DataFrame:
 def dead_letter_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split bronze into silver and a dead-letter table of rejected rows with their first reason.
 
-    Both tables are written under ``out`` (a fresh work folder by default);
-    the rejected rows are returned, read back from the dead-letter table.
+    The payload is parsed once: the annotated rows are staged under ``out``
+    partitioned by outcome (raw text kept only for rejected rows), and both
+    tables are derived from the stage.  Returns the dead letters, read back.
     """
     out = out or new_work_dir(spark, "dead-letter-split")
-    valid, rejects = cleaning.split_rejects(load(spark, root, "bronze_readings"))
-    write_table(cleaning.deduplicate(valid, watermark=None), f"{out}/silver")
-    write_table(rejects, f"{out}/dead_letters")
+    annotated = cleaning.annotate(load(spark, root, "bronze_readings"))
+    valid = F.col("reason").isNull()
+    staged = annotated.select(
+        *[F.when(~valid, F.col(c)).alias(c) for c in ("device_key", "raw_payload")],
+        "topic", "partition", "offset", "kafka_timestamp", *cleaning.READING_COLUMNS, "reason",
+        F.when(valid, "valid").otherwise("rejected").alias("_outcome"))
+    write_table(staged, f"{out}/_staged", partition_by=["_outcome"])
+    stage = read_table(spark, f"{out}/_staged")
+    write_table(cleaning.deduplicate(stage.where(F.col("_outcome") == "valid"), watermark=None), f"{out}/silver")
+    write_table(stage.where(F.col("_outcome") == "rejected").select(*BRONZE_COLUMNS, "reason"), f"{out}/dead_letters")
     return read_table(spark, f"{out}/dead_letters")
 
 
 def validation_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Every bronze row accounted for: kept, duplicate, or rejected with a reason."""
+    """Every bronze row accounted for: kept, duplicate, or rejected with a reason.
+
+    One parse and one aggregation by reason; for valid rows the same
+    aggregation counts the distinct keys that cleaning keeps.
+    """
     annotated = cleaning.annotate(load(spark, root, "bronze_readings"))
-    valid = annotated.where(F.col("reason").isNull())
-    counts = valid.agg(F.count(F.lit(1)).alias("_valid"),
-                       F.count_distinct("device_id", "event_time").alias("_kept"))
-    kept = counts.select(F.lit("kept").alias("outcome"), F.col("_kept").alias("rows"))
-    dups = counts.select(F.lit("duplicate").alias("outcome"), (F.col("_valid") - F.col("_kept")).alias("rows"))
-    rejected = (annotated.where(F.col("reason").isNotNull()).groupBy(F.col("reason").alias("outcome"))
-                .agg(F.count(F.lit(1)).alias("rows")))
-    return kept.unionByName(dups).unionByName(rejected)
+    key = F.when(F.col("reason").isNull(), F.struct("device_id", "event_time"))
+    per = annotated.groupBy("reason").agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct(key).alias("_keys"))
+    outcomes = F.when(F.col("reason").isNull(), F.array(
+        F.struct(F.lit("kept").alias("outcome"), F.col("_keys").alias("rows")),
+        F.struct(F.lit("duplicate").alias("outcome"), (F.col("_rows") - F.col("_keys")).alias("rows")),
+    )).otherwise(F.array(F.struct(F.col("reason").alias("outcome"), F.col("_rows").alias("rows"))))
+    return per.select(F.inline(outcomes))
 
 
 def clock_skew_readings(spark: SparkSession, root: str, late_after: int = 300, ahead_after: int = 60) -> DataFrame:
