@@ -311,3 +311,38 @@ WITH d AS (
   FROM sensor_messages)
 SELECT * FROM d WHERE key_text IS NULL OR device_id IS NULL OR key_text <> device_id
 """
+
+GOLD_SILVER_CONSISTENCY_SQL = """
+WITH s AS (
+  SELECT make_timestamp(epoch_us(event_time) // 60000000 * 60000000) AS ws, device_id,
+         avg(temperature_c) AS temp_mean, stddev_samp(temperature_c) AS temp_std,
+         avg(vibration_mm_s) AS vib_mean, stddev_samp(vibration_mm_s) AS vib_std
+  FROM silver_readings GROUP BY 1, 2),
+r AS (
+  SELECT ws, device_id, temp_mean, temp_std, vib_mean, vib_std,
+         CASE WHEN coalesce(temp_std IS NOT NULL AND abs(temp_mean) > 3.0 * temp_std, false)
+               AND coalesce(vib_std IS NOT NULL AND abs(vib_mean) > 3.0 * vib_std, false) THEN 'critical'
+              WHEN coalesce(temp_std IS NOT NULL AND abs(temp_mean) > 3.0 * temp_std, false)
+                OR coalesce(vib_std IS NOT NULL AND abs(vib_mean) > 3.0 * vib_std, false) THEN 'warning'
+              ELSE 'normal' END AS sev
+  FROM s),
+j AS (
+  SELECT g."window", g.device_id,
+         CASE WHEN r.ws IS NULL THEN 1
+              WHEN NOT (g.temp_mean IS NOT DISTINCT FROM r.temp_mean
+                        OR coalesce(abs(g.temp_mean - r.temp_mean) <= 1e-6 * greatest(abs(g.temp_mean), abs(r.temp_mean)), false))
+                OR NOT (g.temp_std IS NOT DISTINCT FROM r.temp_std
+                        OR coalesce(abs(g.temp_std - r.temp_std) <= 1e-6 * greatest(abs(g.temp_std), abs(r.temp_std)), false))
+                OR NOT (g.vib_mean IS NOT DISTINCT FROM r.vib_mean
+                        OR coalesce(abs(g.vib_mean - r.vib_mean) <= 1e-6 * greatest(abs(g.vib_mean), abs(r.vib_mean)), false))
+                OR NOT (g.vib_std IS NOT DISTINCT FROM r.vib_std
+                        OR coalesce(abs(g.vib_std - r.vib_std) <= 1e-6 * greatest(abs(g.vib_std), abs(r.vib_std)), false))
+              THEN 2
+              WHEN g.alert_severity IS DISTINCT FROM r.sev THEN 3 ELSE 4 END AS rank
+  FROM gold_alerts g LEFT JOIN r ON r.ws = make_timestamp(epoch_us(g."window".start)) AND r.device_id = g.device_id
+   AND make_timestamp(epoch_us(g."window"."end")) = r.ws + INTERVAL 1 MINUTE)
+SELECT "window", device_id,
+       CASE min(rank) WHEN 1 THEN 'no_readings' WHEN 2 THEN 'stats_differ' WHEN 3 THEN 'severity_differs'
+            ELSE 'match' END AS status
+FROM j GROUP BY 1, 2
+"""

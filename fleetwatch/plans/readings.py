@@ -355,3 +355,33 @@ SELECT {_DAY_SQL.format(c='event_time')} AS day, device_id,
        count(DISTINCT epoch_us(event_time) // 60000000) / 1440.0 AS uptime_share
 FROM silver_readings GROUP BY 1, 2
 """
+
+THRESHOLD_SWEEP_BEST_Z_SQL = f"""
+WITH g AS (
+  SELECT injected_anomaly AS label, temperature_c, vibration_mm_s,
+         avg(temperature_c) OVER w AS tm, stddev_samp(temperature_c) OVER w AS ts,
+         avg(vibration_mm_s) OVER w AS vm, stddev_samp(vibration_mm_s) OVER w AS vs
+  FROM silver_readings WHERE injected_anomaly IS NOT NULL
+  WINDOW w AS (PARTITION BY device_id, {_minute_sql()})),
+z AS (
+  SELECT label,
+         CASE WHEN ts IS NOT NULL AND ts <> 0 THEN (temperature_c - tm) / ts END AS tz,
+         CASE WHEN vs IS NOT NULL AND vs <> 0 THEN (vibration_mm_s - vm) / vs END AS vz
+  FROM g),
+s AS (
+  SELECT label, greatest(CASE WHEN NOT isnan(tz) THEN abs(tz) END, CASE WHEN NOT isnan(vz) THEN abs(vz) END) AS score
+  FROM z),
+c AS (
+  SELECT t AS threshold,
+         count(*) FILTER (WHERE coalesce(score > t, false) AND label) AS tp,
+         count(*) FILTER (WHERE coalesce(score > t, false) AND NOT label) AS fp,
+         count(*) FILTER (WHERE NOT coalesce(score > t, false) AND label) AS fn
+  FROM s, (SELECT round(1.0 + i / 10.0, 1) AS t FROM range(0, 41) AS r(i)) AS th GROUP BY t),
+f AS (
+  SELECT CAST(threshold AS DOUBLE) AS best_z,
+         CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS f1,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+  FROM c)
+SELECT best_z, f1, precision, recall FROM f ORDER BY f1 DESC NULLS LAST, best_z ASC LIMIT 1
+"""

@@ -34,6 +34,8 @@ CASES = [
     (readings.inject_spikes, readings.INJECT_SPIKES_SQL),
     (readings.backtest_thresholds, readings.BACKTEST_THRESHOLDS_SQL),
     (readings.heavy_hitter_devices, readings.HEAVY_HITTER_DEVICES_SQL),
+    (readings.threshold_sweep_best_z, readings.THRESHOLD_SWEEP_BEST_Z_SQL),
+    (raw.gold_silver_consistency, raw.GOLD_SILVER_CONSISTENCY_SQL),
     (incidents.incident_alert_lead_time, incidents.INCIDENT_ALERT_LEAD_TIME_SQL),
     (incidents.incident_alert_coverage, incidents.INCIDENT_ALERT_COVERAGE_SQL),
     (incidents.incident_context_readings, incidents.INCIDENT_CONTEXT_READINGS_SQL),

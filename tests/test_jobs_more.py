@@ -259,3 +259,26 @@ def test_lateness_quantiles_within_rank_tolerance(spark, odd):
             v = got[key][name]
             lo, hi = np.searchsorted(xs, v - 1e-6, "left"), np.searchsorted(xs, v + 1e-6, "right")
             assert lo - 0.01 * len(xs) - 1 <= q * len(xs) <= hi + 0.01 * len(xs) + 1, (key, name)
+
+
+def test_stream_kpis_equal_batch_kpis(spark, odd):
+    streamed = layers.stream_fleet_kpis(spark, odd).collect()
+    batch = reports.fleet_kpis(spark, odd).collect()
+    assert [r.asDict() for r in streamed] == [r.asDict() for r in batch]
+
+
+def test_dashboard_sections_agree_with_reports(spark, odd):
+    snap = reports.dashboard_snapshot(spark, odd)
+    kpi = snap.where("part = 'kpi'").select("window_end", "devices_reporting", "critical_alerts", "warning_alerts")
+    assert [r.asDict() for r in kpi.collect()] == [r.asDict() for r in reports.fleet_kpis(spark, odd).collect()]
+    status = snap.where("part = 'status'").count()
+    assert status == reports.latest_window_alerts(spark, odd).count()
+
+
+def test_incident_risk_scores(spark, odd):
+    from fleetwatch.plans import models
+
+    out = models.incident_risk_model(spark, odd)
+    rows = out.collect()
+    assert rows and all(0.0 <= r["risk"] <= 1.0 for r in rows)
+    assert out.select("device_id", "hour_start").distinct().count() == len(rows)
