@@ -15,7 +15,6 @@ from fleetwatch.plans.common import load, source_path
 from fleetwatch.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from fleetwatch.sources.tables import (
     path_exists,
-    read_messages,
     read_table,
     read_table_stream,
     run_bounded,
@@ -34,11 +33,14 @@ def ingest_messages_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Restart the capture from bronze's committed positions; return the rows it appended."""
+    """Restart the capture from bronze's committed positions; return the rows it appended.
+
+    The given bronze table is left untouched: the resumed capture appends to
+    a new table under the work folder.
+    """
     out = new_work_dir(spark, "resume-ingest")
-    messages = read_messages(spark, source_path(root, "sensor_messages"), format="parquet")
-    jobs.resume_ingest(spark, messages, load(spark, root, "bronze_readings"), f"{out}/bronze_appended",
-                       f"{out}/_checkpoints/bronze")
+    jobs.resume_ingest(spark, source_path(root, "sensor_messages"), load(spark, root, "bronze_readings"),
+                       f"{out}/bronze_appended", source_format="parquet")
     return read_table(spark, f"{out}/bronze_appended")
 
 

@@ -4,6 +4,7 @@ import collections
 import contextlib
 import datetime as dt
 import io
+import json
 import math
 
 import numpy as np
@@ -282,3 +283,28 @@ def test_incident_risk_scores(spark, odd):
     rows = out.collect()
     assert rows and all(0.0 <= r["risk"] <= 1.0 for r in rows)
     assert out.select("device_id", "hour_start").distinct().count() == len(rows)
+
+
+def test_kafka_resume_offsets(spark):
+    from fleetwatch.streaming.jobs import kafka_starting_offsets
+
+    # made-up capture positions
+    bronze = spark.createDataFrame([("t", 0, 5), ("t", 0, 9), ("t", 3, 0)], "topic string, partition int, offset bigint")
+    assert json.loads(kafka_starting_offsets(bronze)) == {"t": {"0": 10, "3": 1}}
+
+
+def test_export_rerun_replaces_only_its_days(spark, tmp_path):
+    from fleetwatch.functions.columns import utc_day
+    from fleetwatch.sources.tables import write_table
+
+    out = str(tmp_path / "days")
+    # made-up readings on two days
+    rows = [("d", dt.datetime(2024, 1, 1, 1), 1.0), ("d", dt.datetime(2024, 1, 2, 1), 2.0)]
+    df = spark.createDataFrame(rows, "device_id string, event_time timestamp, temperature_c double")
+    write_table(df.withColumn("day", utc_day("event_time")), out, mode="overwrite", partition_by=["day"],
+                dynamic_overwrite=True)
+    again = spark.createDataFrame([("d", dt.datetime(2024, 1, 2, 2), 5.0)], df.schema)
+    write_table(again.withColumn("day", utc_day("event_time")), out, mode="overwrite", partition_by=["day"],
+                dynamic_overwrite=True)
+    back = sorted((r["temperature_c"], str(r["day"])) for r in spark.read.parquet(out).collect())
+    assert back == [(1.0, "2024-01-01"), (5.0, "2024-01-02")]
