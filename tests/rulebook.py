@@ -1,4 +1,4 @@
-"""Plain-Python statements of the cleaning rules, row by row, used as brute-force references."""
+"""Plain-Python statements of the cleaning rules, row by row, used as brute-force checks."""
 
 import datetime as dt
 import json

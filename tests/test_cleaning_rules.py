@@ -6,7 +6,7 @@ import math
 import pytest
 
 from fleetwatch.plans import layers, raw
-from tests import reference as ref
+from tests import rulebook as ref
 
 
 def _key(v):

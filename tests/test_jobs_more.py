@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.plans import layers, raw, readings, reports
-from tests import reference as ref
+from tests import rulebook as ref
 from tests.compare import assert_same_rows
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from fleetwatch.plans import models
-from tests import reference as ref
+from tests import rulebook as ref
 
 
 @pytest.fixture(scope="module")
