@@ -102,9 +102,9 @@ def _nearest(centroids):
             sq = term if sq is None else sq + term
         dists.append(F.sqrt(sq))
     best = F.least(*dists) if len(dists) > 1 else dists[0]
-    cluster = None
-    for i in reversed(range(len(dists))):
-        cluster = F.when(dists[i] == best, F.lit(i)) if cluster is None else F.when(dists[i] == best, F.lit(i)).otherwise(cluster)
+    cluster = F.lit(len(dists) - 1)
+    for i in reversed(range(len(dists) - 1)):
+        cluster = F.when(dists[i] == best, F.lit(i)).otherwise(cluster)
     return cluster, best
 
 
@@ -119,7 +119,8 @@ def profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11, max_iter:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    feats = device_features(readings).cache()
+    # one short row per device, written once so the Lloyd rounds do not re-aggregate the readings
+    feats = device_features(readings).checkpoint()
     n = feats.count()
     if n == 0:
         return feats.select("device_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
@@ -127,7 +128,6 @@ def profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11, max_iter:
     vec = feats.select("device_id", array_to_vector("features").alias("v"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="v").fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
     for _ in range(max_iter):
         cluster, dist = _nearest(centroids)
         assigned = feats.select("device_id", "features", cluster.alias("cluster"), dist.alias("distance"))
@@ -140,8 +140,7 @@ def profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11, max_iter:
             break
         centroids = new
     cluster, dist = _nearest(centroids)
-    result = feats.select("device_id", cluster.cast("int").alias("cluster"), dist.alias("distance"))
-    return result
+    return feats.select("device_id", cluster.cast("int").alias("cluster"), dist.alias("distance"))
 
 
 def _cutoff_row(df: DataFrame, fraction: float):
