@@ -78,7 +78,7 @@ def stream_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     jobs.refine(spark, source_path(root, "bronze_readings"), f"{out}/silver", f"{out}/_checkpoints/silver",
                 dead_letter_path=f"{out}/dead_letters", dead_letter_checkpoint=f"{out}/_checkpoints/dead_letters",
                 available_now=True)
-    return read_table(spark, f"{out}/dead_letters")
+    return read_table(spark, f"{out}/dead_letters", recursive=True)
 
 
 def detect_silver_to_gold(spark: SparkSession, root: str, z: float = DEFAULT_Z) -> DataFrame:

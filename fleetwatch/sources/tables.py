@@ -17,9 +17,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, format: str = "parquet", schema=None) -> DataFrame:
-    """Batch snapshot of a table; for a table a stream is writing, the committed files."""
+def read_table(spark: SparkSession, path: str, format: str = "parquet", schema=None,
+               recursive: bool = False) -> DataFrame:
+    """Batch snapshot of a table; for a table a stream is writing, the committed files.
+
+    ``recursive`` reads files in nested folders too (tables written one folder per batch).
+    """
     reader = spark.read.format(format)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
@@ -39,6 +45,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) if it does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """A file stream lists a folder; a single-file table becomes a glob matching only that file."""
     path = path.rstrip("/")
@@ -48,9 +61,11 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 
 
 def read_table_stream(spark: SparkSession, path: str, schema, format: str = "parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """A table's existing rows, then each append, as a stream with a fixed schema."""
     reader = spark.readStream.format(format)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if format != "delta":
         reader = reader.schema(schema)
         path = _stream_path(spark, path)

@@ -180,3 +180,18 @@ def test_unexpected_fields(spark, odd, bronze):
 
 def test_roundtrip_has_no_differences(spark, odd):
     assert raw.roundtrip_encode_parse(spark, odd).count() == 0
+
+
+def test_split_stream_silver_and_rerun(spark, odd, bronze):
+    from fleetwatch.sources.tables import read_table
+    from fleetwatch.sources.workspace import new_work_dir
+    from fleetwatch.streaming import jobs
+
+    out = new_work_dir(spark, "test-split-stream")
+    args = dict(dead_letter_path=f"{out}/dead", dead_letter_checkpoint=f"{out}/ck/dead", available_now=True)
+    for _ in range(2):  # the second run finds nothing new and must add nothing
+        jobs.refine(spark, f"{odd}/bronze_readings.parquet", f"{out}/silver", f"{out}/ck/silver", **args)
+    silver = [r.asDict() for r in read_table(spark, f"{out}/silver").collect()]
+    assert bag(silver, ref.FIELDS) == bag(ref.clean(bronze), ref.FIELDS)
+    dead = read_table(spark, f"{out}/dead", recursive=True)
+    assert dead.count() == sum(1 for r in bronze if ref.reason(r["raw_payload"]))
