@@ -197,6 +197,9 @@ def spike_classifier(readings: DataFrame, test_fraction: float = 0.15) -> DataFr
     from pyspark.ml.feature import VectorAssembler
 
     labelled = readings.where(F.col("injected_anomaly").isNotNull())
+    if labelled.isEmpty():
+        return readings.sparkSession.createDataFrame(
+            [], "device_id string, event_time timestamp, score double, predicted boolean")
     feats = spike_features(labelled)
     cut_time, cut_device = _cutoff_row(labelled, test_fraction)
     is_test = (F.col("event_time") > F.lit(cut_time)) | (
@@ -242,6 +245,9 @@ def incident_risk(alerts: DataFrame, incidents: DataFrame, train_fraction: float
     data = feats.join(opened, ["device_id", "hour_start"], "left").fillna(0.0, ["label"])
     hours = data.select("hour_start").distinct()
     n = hours.count()
+    if n == 0:
+        return alerts.sparkSession.createDataFrame(
+            [], "device_id string, hour_start timestamp, risk double, predicted boolean, incident_next_hour boolean")
     split = hours.withColumn("_i", F.row_number().over(Window.orderBy("hour_start")))
     boundary = split.where(F.col("_i") == max(1, int(n * train_fraction))).first()["hour_start"]
     cols = ["critical", "warning", "windows", "critical_4h", "warning_4h", "windows_4h"]

@@ -121,13 +121,6 @@ def _exact_rank_values(df: DataFrame, column: str, ranks) -> list:
     return values
 
 
-def median_time(df: DataFrame, column: str):
-    """Exact median of a timestamp column (mean of the two middle values for an even count)."""
-    n = df.count()
-    lo, hi = _exact_rank_values(df, column, sorted({(n - 1) // 2, n // 2}) or [0]) if n else (None, None)
-    return F.timestamp_micros(F.lit((lo + hi) // 2)) if n else None
-
-
 def stream_dedup_restart(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning stopped after the first half of bronze and restarted on its checkpoint with the rest.
 
@@ -138,6 +131,8 @@ def stream_dedup_restart(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "dedup-restart")
     bronze = load(spark, root, "bronze_readings")
     n = bronze.count()
+    if n == 0:
+        return spark.createDataFrame([], SILVER_SCHEMA)
     ranks = sorted({(n - 1) // 2, n // 2})
     mids = _exact_rank_values(bronze, "kafka_timestamp", ranks)
     median_us = (mids[0] + mids[-1]) / 2
@@ -262,7 +257,7 @@ def export_daily_partitions(spark: SparkSession, root: str, out: str | None = No
     out = out or new_work_dir(spark, "export-daily")
     silver = load(spark, root, "silver_readings").withColumn("day", utc_day("event_time"))
     write_table(silver, out, mode="overwrite", partition_by=["day"], dynamic_overwrite=True)
-    return read_table(spark, out).select(*cleaning.READING_COLUMNS, "day")
+    return read_table(spark, out, schema=silver.schema).select(*cleaning.READING_COLUMNS, "day")
 
 
 def target_file_count(spark: SparkSession, path: str, target_bytes: int) -> int:
@@ -346,6 +341,8 @@ def backfill_time_range(spark: SparkSession, root: str, start=None, end=None, z:
     if start is None or end is None:
         times = cleaning.valid_readings(bronze).agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
         row = times.select(F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
+        if row["lo"] is None:
+            return spark.createDataFrame([], GOLD_SCHEMA)
         start = F.timestamp_micros(F.lit(_minute_floor(row["lo"])))
         end = F.timestamp_micros(F.lit(_minute_floor(row["hi"]) + 60_000_000))
     for _ in range(2):

@@ -42,10 +42,11 @@ def dead_letter_split(spark: SparkSession, root: str, out: str | None = None) ->
         "topic", "partition", "offset", "kafka_timestamp", *cleaning.READING_COLUMNS, "reason",
         F.when(valid, "valid").otherwise("rejected").alias("_outcome"))
     write_table(staged, f"{out}/_staged", partition_by=["_outcome"])
-    stage = read_table(spark, f"{out}/_staged")
+    stage = read_table(spark, f"{out}/_staged", schema=staged.schema)
     write_table(cleaning.deduplicate(stage.where(F.col("_outcome") == "valid"), watermark=None), f"{out}/silver")
-    write_table(stage.where(F.col("_outcome") == "rejected").select(*BRONZE_COLUMNS, "reason"), f"{out}/dead_letters")
-    return read_table(spark, f"{out}/dead_letters")
+    rejects = stage.where(F.col("_outcome") == "rejected").select(*BRONZE_COLUMNS, "reason")
+    write_table(rejects, f"{out}/dead_letters")
+    return read_table(spark, f"{out}/dead_letters", schema=rejects.schema)
 
 
 def validation_reconciliation(spark: SparkSession, root: str) -> DataFrame:
