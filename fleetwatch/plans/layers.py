@@ -52,18 +52,29 @@ def merge_messages_into_bronze(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, f"{out}/bronze")
 
 
+def repair_positions(spark: SparkSession, bronze: DataFrame, out: str) -> dict:
+    """Write bronze with one row per log position to ``out``, and a one-row report beside it.
+
+    The report (``out/_report``) counts the rows before and after and the
+    repeated rows removed.
+    """
+    write_table(topic.dedup_positions(bronze), f"{out}/bronze")
+    written = read_table(spark, f"{out}/bronze")
+    before = bronze.agg(F.count(F.lit(1))).scalar()
+    after = written.agg(F.count(F.lit(1))).scalar()
+    report = spark.range(1).select(before.alias("rows_before"), after.alias("rows_after"),
+                                   (before - after).alias("removed"))
+    write_table(report, f"{out}/_report")
+    return read_table(spark, f"{out}/_report").first().asDict()
+
+
 def dedup_bronze_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze with one row per log position, written as a new table."""
+    """Bronze with one row per log position, written as a new table with a report of removed rows."""
     out = new_work_dir(spark, "dedup-bronze")
-    write_table(topic.dedup_positions(load(spark, root, "bronze_readings")), f"{out}/bronze")
+    repair_positions(spark, load(spark, root, "bronze_readings"), out)
     return read_table(spark, f"{out}/bronze")
 
 
-def removed_copies(before: DataFrame, after: DataFrame) -> int:
-    """Rows a repair removed (a count, for the repair's report)."""
-    return before.count() - after.count()
-
-
 def refine_bronze_to_silver(spark: SparkSession, root: str, watermark: str = WATERMARK_DELAY) -> DataFrame:
     """Stream bronze through parsing, validation and watermarked dedup into a new silver table."""
     out = new_work_dir(spark, "refine")

@@ -308,3 +308,13 @@ def test_export_rerun_replaces_only_its_days(spark, tmp_path):
                 dynamic_overwrite=True)
     back = sorted((r["temperature_c"], str(r["day"])) for r in spark.read.parquet(out).collect())
     assert back == [(1.0, "2024-01-01"), (5.0, "2024-01-02")]
+
+
+def test_position_repair_reports_removed_rows(spark, odd):
+    from fleetwatch.sources.workspace import new_work_dir
+
+    bronze = spark.read.parquet(f"{odd}/bronze_readings.parquet")
+    report = layers.repair_positions(spark, bronze, new_work_dir(spark, "test-repair"))
+    distinct_positions = bronze.select("topic", "partition", "offset").distinct().count()
+    assert report == {"rows_before": bronze.count(), "rows_after": distinct_positions,
+                      "removed": bronze.count() - distinct_positions}
