@@ -8,6 +8,7 @@ its processing-time trigger.
 
 from fleetwatch.streaming.jobs import (
     detect,
+    detect_from_bronze,
     ingest,
     refine,
     resume_ingest,
@@ -15,4 +16,4 @@ from fleetwatch.streaming.jobs import (
     watermark_drops,
 )
 
-__all__ = ["detect", "ingest", "refine", "resume_ingest", "run_pipeline", "watermark_drops"]
+__all__ = ["detect", "detect_from_bronze", "ingest", "refine", "resume_ingest", "run_pipeline", "watermark_drops"]

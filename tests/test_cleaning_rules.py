@@ -195,3 +195,28 @@ def test_split_stream_silver_and_rerun(spark, odd, bronze):
     assert bag(silver, ref.FIELDS) == bag(ref.clean(bronze), ref.FIELDS)
     dead = read_table(spark, f"{out}/dead", recursive=True)
     assert dead.count() == sum(1 for r in bronze if ref.reason(r["raw_payload"]))
+
+
+def test_fused_detection_equals_two_hops(spark, odd):
+    from fleetwatch.sources.tables import read_table
+    from fleetwatch.sources.workspace import new_work_dir
+    from fleetwatch.streaming import jobs
+
+    out = new_work_dir(spark, "test-fused")
+    bronze = f"{odd}/bronze_readings.parquet"
+    jobs.detect_from_bronze(spark, bronze, f"{out}/fused", f"{out}/ck/fused", available_now=True)
+    jobs.refine(spark, bronze, f"{out}/silver", f"{out}/ck/silver", available_now=True)
+    jobs.detect(spark, f"{out}/silver", f"{out}/gold", f"{out}/ck/gold", available_now=True)
+    def rows(path):
+        return {(r["window"]["start"], r["device_id"]): r for r in read_table(spark, path).collect()}
+
+    fused, hops = rows(f"{out}/fused"), rows(f"{out}/gold")
+    assert fused and set(fused) == set(hops)
+    for key, a in fused.items():
+        b = hops[key]
+        assert (a["is_temp_anomaly"], a["is_vibration_anomaly"], a["alert_severity"]) == (
+            b["is_temp_anomaly"], b["is_vibration_anomaly"], b["alert_severity"])
+        for c in ("temp_mean", "temp_std", "vib_mean", "vib_std"):
+            x, y = a[c], b[c]
+            assert (x is None and y is None) or (math.isnan(x) and math.isnan(y)) or math.isclose(
+                x, y, rel_tol=1e-9, abs_tol=1e-12), (key, c)
