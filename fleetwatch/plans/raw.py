@@ -77,9 +77,11 @@ def clock_skew_readings(spark: SparkSession, root: str, late_after: int = 300, a
 
 def out_of_order_per_device(spark: SparkSession, root: str, offsets_per_bucket: int = 1 << 16) -> DataFrame:
     """Per device: readings, those behind an earlier-positioned later reading, and the largest lag."""
+    # Parse once and keep four typed columns: the ordered scan reads them twice (rows and
+    # bucket totals), and re-reading a checkpoint is far cheaper than re-parsing JSON.
     valid = cleaning.valid_readings(load(spark, root, "bronze_readings")).select(
         "device_id", "partition", "offset", F.unix_micros("event_time").alias("_t"),
-        F.floor(F.col("offset") / F.lit(offsets_per_bucket)).cast("long").alias("_ob"))
+        F.floor(F.col("offset") / F.lit(offsets_per_bucket)).cast("long").alias("_ob")).checkpoint()
     prior = prefix_aggregate(valid, ["device_id"], ["partition", "_ob"], ["offset"], "_t", "_max_before", "max")
     late = F.col("_t") < F.col("_max_before")
     return prior.groupBy("device_id").agg(
