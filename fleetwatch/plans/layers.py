@@ -312,33 +312,37 @@ def backfill(spark: SparkSession, bronze: DataFrame, silver_path: str, gold_path
              z: float = DEFAULT_Z) -> None:
     """Recompute silver and gold from bronze for the whole minutes in ``[start, end)``.
 
-    Batch, no watermark.  Both tables are partitioned by UTC hour; the hours
+    Batch, no watermark.  Both tables are partitioned by hour (hours since
+    the epoch); the hours
     the range touches are rewritten with dynamic partition overwrite, keeping
     the rows of those hours that lie outside the range, so only the range is
     replaced and a rerun gives identical rows.
     """
-    in_range = (F.col("event_time") >= F.lit(start).cast("timestamp")) & (
-        F.col("event_time") < F.lit(end).cast("timestamp"))
-    valid = cleaning.valid_readings(bronze).where(in_range)
-    silver = cleaning.deduplicate(valid, watermark=None)
-    hour = F.date_format(F.timestamp_micros(F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000)).cast("long")
-                                            * F.lit(3_600_000_000)), "yyyyMMddHH")
-    new_silver = silver.withColumn("hour", hour)
-    gold = rules.detect(silver, z=z, watermark=None)
-    gold_hour = F.date_format(F.timestamp_micros(F.floor(F.unix_micros("window.start") / F.lit(3_600_000_000))
-                                                 .cast("long") * F.lit(3_600_000_000)), "yyyyMMddHH")
-    new_gold = gold.withColumn("hour", gold_hour)
-    for path, new, time_col, schema in ((silver_path, new_silver, "event_time", SILVER_SCHEMA),
-                                        (gold_path, new_gold, "window.start", GOLD_SCHEMA)):
-        merged = new
-        if path_exists(spark, path):
-            old = read_table(spark, path)
-            t = F.col(time_col)
-            outside = ~((t >= F.lit(start).cast("timestamp")) & (t < F.lit(end).cast("timestamp")))
-            touched = new.select("hour").distinct()
-            keep = old.join(touched, "hour", "left_semi").where(outside).checkpoint()
-            merged = keep.unionByName(new)
-        write_table(merged, path, mode="overwrite", partition_by=["hour"], dynamic_overwrite=True)
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    hour_us = 3_600_000_000
+
+    def hour_of(c):
+        # hours since the epoch: partition names that do not depend on the session time zone
+        return F.floor(F.unix_micros(c) / F.lit(hour_us)).cast("long")
+
+    valid = cleaning.valid_readings(bronze).where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+    _replace_range(spark, cleaning.deduplicate(valid, watermark=None).withColumn("hour", hour_of("event_time")),
+                   silver_path, "event_time", lo, hi)
+    # gold comes from the silver just written, so bronze is parsed once
+    silver = read_table(spark, silver_path).where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+    gold = rules.detect(silver.drop("hour"), z=z, watermark=None)
+    _replace_range(spark, gold.withColumn("hour", hour_of("window.start")), gold_path, "window.start", lo, hi)
+
+
+def _replace_range(spark: SparkSession, new: DataFrame, path: str, time_col: str, lo, hi) -> None:
+    """Write ``new`` into the hour partitions it touches, keeping their rows outside ``[lo, hi)``."""
+    merged = new
+    if path_exists(spark, path):
+        t = F.col(time_col)
+        touched = new.select("hour").distinct()
+        keep = read_table(spark, path).join(touched, "hour", "left_semi").where(~((t >= lo) & (t < hi)))
+        merged = keep.checkpoint().unionByName(new)
+    write_table(merged, path, mode="overwrite", partition_by=["hour"], dynamic_overwrite=True)
 
 
 def backfill_time_range(spark: SparkSession, root: str, start=None, end=None, z: float = DEFAULT_Z) -> DataFrame:

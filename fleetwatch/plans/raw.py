@@ -103,7 +103,9 @@ def unexpected_payload_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_bronze_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Keys only in a fresh cleaning of bronze or only in stored silver, within bronze's time range."""
-    fresh = cleaning.valid_readings(load(spark, root, "bronze_readings")).select("device_id", "event_time")
+    # parsed once: the bounds and the key comparison both read these two typed columns
+    fresh = cleaning.valid_readings(load(spark, root, "bronze_readings")).select(
+        "device_id", "event_time").checkpoint()
     lo, hi = fresh.agg(F.min("event_time")).scalar(), fresh.agg(F.max("event_time")).scalar()
     in_range = (F.col("event_time") >= lo) & (F.col("event_time") <= hi)
     fresh_keys = fresh.where(in_range).distinct().withColumn("_fresh", F.lit(True))
@@ -171,8 +173,9 @@ def stream_late_rows_dropped(spark: SparkSession, root: str, batch_seconds: int
     table has one row per broker minute (its size follows the time span, not
     the data), so its running maximum is an ordered window over a small table.
     """
+    # parsed once, kept as three typed columns for the two uses below
     valid = cleaning.valid_readings(load(spark, root, "bronze_readings")).select(
-        "device_id", "event_time", floor_time("kafka_timestamp", batch_seconds).alias("_batch"))
+        "device_id", "event_time", floor_time("kafka_timestamp", batch_seconds).alias("_batch")).checkpoint()
     per_batch = valid.groupBy("_batch").agg(F.max("event_time").alias("_bmax"))
     earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("_batch", (F.max("_bmax").over(earlier)
