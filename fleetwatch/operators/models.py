@@ -123,7 +123,7 @@ def profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11, max_iter:
     feats = device_features(readings).checkpoint()
     n = feats.count()
     if n == 0:
-        return feats.select("device_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance")).limit(0)
+        return readings.sparkSession.createDataFrame([], "device_id string, cluster int, distance double")
     k = min(k, n)
     vec = feats.select("device_id", array_to_vector("features").alias("v"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="v").fit(vec)

@@ -251,8 +251,7 @@ def upsert_gold_reruns(spark: SparkSession, root: str) -> DataFrame:
     """One current alert row per window and device, merged into a new alert table."""
     out = new_work_dir(spark, "upsert-gold")
     gold = load(spark, root, "gold_alerts")
-    empty = gold.limit(0)
-    write_table(merge_alerts(empty, gold), f"{out}/gold")
+    write_table(merge_alerts(spark.createDataFrame([], gold.schema), gold), f"{out}/gold")
     return read_table(spark, f"{out}/gold")
 
 

@@ -101,7 +101,7 @@ def test_stream_restart_keys(spark, odd):
 def test_repairs_are_idempotent(spark, odd):
     gold = layers.upsert_gold_reruns(spark, odd)
     assert gold.count() == gold.select("window", "device_id").distinct().count()
-    again = layers.merge_alerts(gold.limit(0), gold)
+    again = layers.merge_alerts(spark.createDataFrame([], gold.schema), gold)
     assert again.exceptAll(gold).count() == 0 and gold.exceptAll(again).count() == 0
     bronze = layers.dedup_bronze_positions(spark, odd)
     assert bronze.count() == bronze.select("topic", "partition", "offset").distinct().count()
