@@ -207,3 +207,16 @@ def daily_uptime(silver: DataFrame) -> DataFrame:
                             floor_time("event_time", 60).alias("_minute"))
     g = minutes.groupBy("day", "device_id").agg(F.count_distinct("_minute").alias("reporting_minutes"))
     return g.withColumn("uptime_share", F.col("reporting_minutes") / F.lit(1440.0))
+
+
+def alert_flapping(alerts: DataFrame, min_changes: int = 4) -> DataFrame:
+    """Device-hours whose grade changes at least ``min_changes`` times between consecutive windows.
+
+    A device that flips between grades minute after minute is noisy rather
+    than broken; flagging it points at thresholds to tune.
+    """
+    changes = severity_transitions(alerts)
+    per_hour = changes.groupBy("device_id", floor_time("window_start", 3_600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("to_severity") == "critical").alias("to_critical"))
+    return per_hour.where(F.col("changes") >= min_changes)

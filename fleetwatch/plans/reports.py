@@ -142,3 +142,21 @@ SELECT "window", device_id, count(*) AS rows,
             WHEN 3 THEN 'critical' WHEN 2 THEN 'warning' WHEN 1 THEN 'normal' END AS worst_severity
 FROM gold_alerts GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+
+def alert_flapping(spark: SparkSession, root: str) -> DataFrame:
+    """Device-hours with four or more grade changes between consecutive windows."""
+    return history.alert_flapping(load(spark, root, "gold_alerts"))
+
+
+ALERT_FLAPPING_SQL = "WITH " + _COLLAPSED_SQL + """,
+ordered AS (
+  SELECT device_id, w.start AS window_start, severity,
+         lag(severity) OVER (PARTITION BY device_id ORDER BY w.start) AS prev_sev,
+         lag(w.start) OVER (PARTITION BY device_id ORDER BY w.start) AS prev_start
+  FROM collapsed),
+t AS (SELECT * FROM ordered WHERE prev_start IS NOT NULL AND severity IS DISTINCT FROM prev_sev)
+SELECT device_id, make_timestamp(epoch_us(window_start) // 3600000000 * 3600000000) AS hour_start,
+       count(*) AS changes, count(*) FILTER (WHERE severity = 'critical') AS to_critical
+FROM t GROUP BY 1, 2 HAVING count(*) >= 4
+"""

@@ -16,6 +16,7 @@ CASES = [
     (reports.severity_transitions, reports.SEVERITY_TRANSITIONS_SQL),
     (reports.alert_episodes, reports.ALERT_EPISODES_SQL),
     (reports.gold_rerun_conflicts, reports.GOLD_RERUN_CONFLICTS_SQL),
+    (reports.alert_flapping, reports.ALERT_FLAPPING_SQL),
     (readings.device_uptime_daily, readings.DEVICE_UPTIME_DAILY_SQL),
     (readings.device_id_variants, readings.DEVICE_ID_VARIANTS_SQL),
     (readings.grade_windows_batch, readings.GRADE_WINDOWS_BATCH_SQL),
