@@ -9,7 +9,7 @@ readings is ever gathered in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.sequence import prefix_aggregates
+from fleetwatch.operators.sequence import prefix_aggregates, row_at_rank
 
 CLIP_MEASURES = ("temperature_c", "vibration_mm_s")
 
@@ -143,25 +143,6 @@ def profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11, max_iter:
     return feats.select("device_id", cluster.cast("int").alias("cluster"), dist.alias("distance"))
 
 
-def _cutoff_row(df: DataFrame, fraction: float):
-    """(event_time, device_id) of the first row of the last ``fraction`` in that order.
-
-    A per-minute histogram locates the boundary minute; only that minute's
-    rows are then sorted.
-    """
-    n = df.count()
-    first_test = n - int(-(-n * fraction // 1))
-    minute = F.floor(F.unix_micros("event_time") / F.lit(60_000_000)).cast("long")
-    hist = df.groupBy(minute.alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
-    cum = hist.withColumn("_before", F.coalesce(
-        F.sum("_n").over(Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    row = cum.where((F.col("_before") <= first_test) & (F.col("_before") + F.col("_n") > first_test)).first()
-    inside = df.where(minute == row["_m"]).select("event_time", "device_id")
-    ranked = inside.withColumn("_i", F.row_number().over(Window.orderBy("event_time", "device_id")) - 1)
-    hit = ranked.where(F.col("_i") == first_test - row["_before"]).first()
-    return hit["event_time"], hit["device_id"]
-
-
 def spike_features(readings: DataFrame, bucket_seconds: int = 3_600) -> DataFrame:
     """Per reading: its measures relative to the mean of the device's strictly earlier readings.
 
@@ -201,7 +182,10 @@ def spike_classifier(readings: DataFrame, test_fraction: float = 0.15) -> DataFr
         return readings.sparkSession.createDataFrame(
             [], "device_id string, event_time timestamp, score double, predicted boolean")
     feats = spike_features(labelled)
-    cut_time, cut_device = _cutoff_row(labelled, test_fraction)
+    n = labelled.count()
+    first_test = n - int(-(-n * test_fraction // 1))
+    cut = row_at_rank(labelled, "event_time", first_test, ["device_id"])
+    cut_time, cut_device = cut["event_time"], cut["device_id"]
     is_test = (F.col("event_time") > F.lit(cut_time)) | (
         (F.col("event_time") == F.lit(cut_time)) & (F.col("device_id") >= F.lit(cut_device)))
     assembler = VectorAssembler(inputCols=["log_temp_ratio", "log_vib_ratio", "has_history"], outputCol="v")

@@ -90,3 +90,24 @@ def sessions_by_gap(df: DataFrame, keys, time_us: str, gap_us: int, bucket_us: i
     return stitched.groupBy(*keys, "_sid").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"),
                                                *[merge(F.col(name)).alias(name) for name, (_, merge) in aggs.items()]
                                                ).drop("_sid")
+
+
+def row_at_rank(df: DataFrame, time_column: str, rank: int, tie_columns=()):
+    """The row at 0-based ``rank`` of ``df`` ordered by ``time_column`` then ``tie_columns``.
+
+    Exact, without a global sort: a histogram with one row per minute (its
+    size follows the time span, not the data) locates the minute holding the
+    rank, and only that minute's rows are ordered.  Returns a Row of the
+    order columns, or None when ``rank`` is out of range.
+    """
+    minute = F.floor(F.unix_micros(time_column) / F.lit(60_000_000)).cast("long")
+    hist = df.groupBy(minute.alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    located = hist.withColumn("_before", before).where(
+        (F.col("_before") <= rank) & (F.col("_before") + F.col("_n") > rank)).first()
+    if located is None:
+        return None
+    order = [time_column, *tie_columns]
+    inside = df.where(minute == located["_m"]).select(*order)
+    ranked = inside.withColumn("_i", F.row_number().over(Window.orderBy(*order)) - 1)
+    return ranked.where(F.col("_i") == rank - located["_before"]).select(*order).first()

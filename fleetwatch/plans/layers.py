@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetwatch.config import DEFAULT_Z, WATERMARK_DELAY
 from fleetwatch.functions.columns import utc_day
 from fleetwatch.operators import cleaning, history, rules, stats, topic
+from fleetwatch.operators.sequence import row_at_rank
 from fleetwatch.plans.common import load, source_path
 from fleetwatch.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from fleetwatch.sources.tables import (
@@ -108,30 +109,6 @@ def run_all_layers(spark: SparkSession, root: str, z: float = DEFAULT_Z) -> Data
     return read_table(spark, result["paths"]["gold"], schema=GOLD_SCHEMA)
 
 
-def _exact_rank_values(df: DataFrame, column: str, ranks) -> list:
-    """Values of ``column`` at the given 0-based ranks of its ascending order.
-
-    Two passes instead of a global sort: a per-minute histogram (one row per
-    minute) locates the minute holding each rank, then only that minute's rows
-    are ordered.  Returns the values as microseconds since the epoch.
-    """
-    t = F.unix_micros(column)
-    minute = F.floor(t / F.lit(60_000_000)).cast("long")
-    hist = df.groupBy(minute.alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
-    cum = hist.withColumn("_before", F.sum("_n").over(Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)))
-    cum = cum.fillna(0, ["_before"])
-    values = []
-    for r in ranks:
-        row = cum.where((F.col("_before") <= r) & (F.col("_before") + F.col("_n") > r)).first()
-        inside = df.where(minute == row["_m"]).select(t.alias("_t"))
-        pos = int(r - row["_before"])
-        ranked = inside.withColumn("_i", F.row_number().over(Window.orderBy("_t")) - 1)
-        values.append(ranked.where(F.col("_i") == pos).first()["_t"])
-    return values
-
-
 def stream_dedup_restart(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning stopped after the first half of bronze and restarted on its checkpoint with the rest.
 
@@ -144,10 +121,10 @@ def stream_dedup_restart(spark: SparkSession, root: str) -> DataFrame:
     n = bronze.count()
     if n == 0:
         return spark.createDataFrame([], SILVER_SCHEMA)
-    ranks = sorted({(n - 1) // 2, n // 2})
-    mids = _exact_rank_values(bronze, "kafka_timestamp", ranks)
-    median_us = (mids[0] + mids[-1]) / 2
-    early = F.unix_micros("kafka_timestamp") <= F.lit(median_us)
+    lower = row_at_rank(bronze, "kafka_timestamp", (n - 1) // 2)["kafka_timestamp"]
+    upper = row_at_rank(bronze, "kafka_timestamp", n // 2)["kafka_timestamp"]
+    median = lower + (upper - lower) / 2
+    early = F.col("kafka_timestamp") <= F.lit(median)
     write_table(bronze.where(early), f"{out}/input", mode="append")
     jobs.refine(spark, f"{out}/input", f"{out}/silver", f"{out}/_checkpoints/silver", available_now=True)
     write_table(bronze.where(~early), f"{out}/input", mode="append")
