@@ -182,8 +182,8 @@ def stream_fleet_kpis(spark: SparkSession, root: str, watermark: str = "10 minut
     """Fleet headline counts kept current as alert rows stream in; returns the newest window's counts.
 
     A streaming aggregation per window end in update mode; each micro-batch
-    appends its updated windows to a KPI table tagged with the batch id, and
-    the report reads the newest window's latest version.  The device set per
+    writes its updated windows, tagged with the batch id, to its own folder
+    of a KPI table, and the report reads the newest window's latest version.  The device set per
     window is bounded by the fleet size.
     """
     out = new_work_dir(spark, "stream-kpis")
@@ -197,12 +197,14 @@ def stream_fleet_kpis(spark: SparkSession, root: str, watermark: str = "10 minut
     path = f"{out}/kpis"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        # one folder per micro-batch, overwritten when a batch is replayed after a failure
+        (batch.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}"))
 
     query = (kpis.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", f"{out}/_checkpoints/kpis").trigger(availableNow=True).start())
     query.awaitTermination()
-    table = read_table(spark, path)
+    table = read_table(spark, path, recursive=True)
     newest = table.where(F.col("window_end") == table.agg(F.max("window_end")).scalar())
     return newest.where(F.col("batch_id") == newest.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
