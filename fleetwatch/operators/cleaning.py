@@ -15,7 +15,6 @@ from fleetwatch.functions.payload import (
     parse_payload_column,
     parse_payload_text,
 )
-from fleetwatch.schemas import PAYLOAD_FIELDS
 
 READING_COLUMNS = ("device_id", "event_time", *MEASURES, "injected_anomaly")
 POSITION_COLUMNS = ("topic", "partition", "offset", "kafka_timestamp")
@@ -58,12 +57,8 @@ def _nonfinite(c: Column) -> Column:
 
 
 def _all_fields_absent(payload: Column) -> Column:
-    """Every schema field is absent or JSON null (parsed as raw text)."""
-    text = parse_payload_text(payload)
-    cond = F.lit(True)
-    for name in PAYLOAD_FIELDS:
-        cond = cond & text[name].isNull()
-    return cond
+    """Every schema field is absent or JSON null: the fields read as raw text serialize to ``{}``."""
+    return F.to_json(parse_payload_text(payload)) == F.lit("{}")
 
 
 def reject_reason(payload: str = "raw_payload", finite_only: bool = False) -> Column:
@@ -145,9 +140,10 @@ def deduplicate(df: DataFrame, keys=("device_id", "event_time"),
     On a stream: Spark's stateful ``dropDuplicates`` behind an event-time
     watermark, so state expires and rows at or before the watermark are
     dropped as late; the first copy seen wins.  In batch: the copy that is
-    first in ``order_by`` wins, found with one hash aggregation (``min`` of a
-    struct led by the ordering columns), which combines map-side and so never
-    gathers a key's copies in one place.
+    first in ``order_by`` wins, found with one aggregation (``min`` of a
+    struct led by the ordering columns).  Spark runs it as a sort aggregate
+    with a map-side partial step, so a key's copies are combined before the
+    shuffle and never gathered in one place.
     """
     if df.isStreaming:
         src = df.withWatermark(time_column, watermark) if watermark else df
