@@ -90,3 +90,17 @@ def test_encoding_round_trips_with_microseconds(spark):
     assert back["event_time"].replace(tzinfo=None) == dt.datetime(2024, 1, 1, 0, 0, 1, 123456)
     assert back["temperature_c"] == 2.68 and back["vibration_mm_s"] == 1.0
     assert math.isnan(back["pressure_psi"]) and back["injected_anomaly"] is None
+
+
+def test_capture_replaces_invalid_utf8(spark):
+    from fleetwatch.operators.messages import capture_raw
+    from fleetwatch.schemas import MESSAGE_SCHEMA
+
+    # made-up message bytes: one invalid UTF-8 byte in the key and in the value, and a tombstone
+    rows = [(b"dev\xff", b'{"device_id": "d\xfe"}', "sensor-readings", 0, 1, dt.datetime(2024, 1, 1), 0),
+            (None, None, "sensor-readings", 0, 2, dt.datetime(2024, 1, 1), 0)]
+    out = capture_raw(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").collect()
+    assert out[0]["device_key"] == "dev�"
+    assert out[0]["raw_payload"] == '{"device_id": "d�"}'
+    assert out[1]["device_key"] is None and out[1]["raw_payload"] is None
+    assert out[0]["kafka_timestamp"] == dt.datetime(2024, 1, 1)
