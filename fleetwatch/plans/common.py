@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.schemas import TABLES
 from fleetwatch.sources.tables import read_table, table_path
 
 
@@ -13,7 +12,3 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def source_path(root: str, name: str) -> str:
     return table_path(root, name)
-
-
-def schema_of(name: str):
-    return TABLES[name]

@@ -220,3 +220,11 @@ def test_fused_detection_equals_two_hops(spark, odd):
             x, y = a[c], b[c]
             assert (x is None and y is None) or (math.isnan(x) and math.isnan(y)) or math.isclose(
                 x, y, rel_tol=1e-9, abs_tol=1e-12), (key, c)
+
+
+def test_split_rejects_accounts_for_every_row(spark, odd, bronze):
+    from fleetwatch.operators import cleaning
+
+    valid, rejects = cleaning.split_rejects(spark.read.parquet(f"{odd}/bronze_readings.parquet"))
+    assert valid.count() + rejects.count() == len(bronze)
+    assert rejects.where("reason IS NULL").count() == 0
