@@ -5,7 +5,7 @@ event time and three measures all parse.  Invalid rows get the first failing
 reason, in a fixed order, so that valid plus rejected always equals the input.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.config import MEASURES, WATERMARK_DELAY
@@ -159,3 +159,19 @@ def deduplicate(df: DataFrame, keys=("device_id", "event_time"),
 def clean(bronze: DataFrame, finite_only: bool = False, watermark: str | None = WATERMARK_DELAY) -> DataFrame:
     """Bronze to silver: parse, validate, deduplicate; log position dropped."""
     return deduplicate(valid_readings(bronze, finite_only), watermark=watermark)
+
+
+def late_rows(valid: DataFrame, batch_column: str, delay_seconds: int) -> DataFrame:
+    """Valid rows a stream would drop as late when each ``batch_column`` value is one micro-batch.
+
+    A batch's watermark is the greatest event time of all earlier batches
+    minus the delay; a row at or before it is late.  The per-batch table has
+    one row per batch (a broker minute, say), so its running maximum is an
+    ordered window over a table whose size follows the time span, not the
+    data.  Adds ``watermark`` to each late row.
+    """
+    per_batch = valid.groupBy(batch_column).agg(F.max("event_time").alias("_bmax"))
+    earlier = Window.orderBy(batch_column).rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_batch.select(batch_column, (F.max("_bmax").over(earlier)
+                                            - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark"))
+    return valid.join(marks, batch_column).where(F.col("event_time") <= F.col("watermark"))

@@ -1,6 +1,6 @@
 """Jobs over the message topic and the raw bronze table: parsing, rejects, log health."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.config import WATERMARK_SECONDS
@@ -169,18 +169,14 @@ def stream_late_rows_dropped(spark: SparkSession, root: str, batch_seconds: int
     """Readings a stream would drop as late if bronze arrived in broker-time order, per device.
 
     One micro-batch per broker minute: a batch's watermark is the greatest
-    valid event time of all earlier batches minus the delay.  The per-batch
-    table has one row per broker minute (its size follows the time span, not
-    the data), so its running maximum is an ordered window over a small table.
+    valid event time of all earlier batches minus the delay (see
+    ``cleaning.late_rows``; ``streaming.replay_by_batch`` runs the same
+    replay through the engine and reports its own per-batch drop counts).
     """
     # parsed once, kept as three typed columns for the two uses below
     valid = cleaning.valid_readings(load(spark, root, "bronze_readings")).select(
         "device_id", "event_time", floor_time("kafka_timestamp", batch_seconds).alias("_batch")).checkpoint()
-    per_batch = valid.groupBy("_batch").agg(F.max("event_time").alias("_bmax"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("_batch", (F.max("_bmax").over(earlier)
-                                        - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("_wm"))
-    late = valid.join(marks, "_batch").where(F.col("event_time") <= F.col("_wm"))
+    late = cleaning.late_rows(valid, "_batch", delay_seconds).withColumnRenamed("watermark", "_wm")
     return late.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.max(seconds_between("_wm", "event_time")).alias("max_lateness_seconds"))
