@@ -220,3 +220,22 @@ def alert_flapping(alerts: DataFrame, min_changes: int = 4) -> DataFrame:
         F.count(F.lit(1)).alias("changes"),
         F.count_if(F.col("to_severity") == "critical").alias("to_critical"))
     return per_hour.where(F.col("changes") >= min_changes)
+
+
+def window_completeness(silver: DataFrame, alerts: DataFrame, seconds: int = 60) -> DataFrame:
+    """Per device and window: readings in silver against rows in gold.
+
+    ``status`` is ``missing_in_gold`` (readings but no alert row: a window
+    lost to lateness or never emitted), ``no_readings`` (an alert row without
+    readings) or ``present``.  Both sides are aggregated before the join, so
+    it compares one row per (window, device) from each.
+    """
+    readings = silver.groupBy(floor_time("event_time", seconds).alias("window_start"), "device_id").agg(
+        F.count(F.lit(1)).alias("readings"))
+    rows = alerts.groupBy(F.col("window.start").alias("window_start"), "device_id").agg(
+        F.count(F.lit(1)).alias("gold_rows"))
+    both = readings.join(rows, ["window_start", "device_id"], "full_outer")
+    status = F.when(F.col("gold_rows").isNull(), "missing_in_gold").when(
+        F.col("readings").isNull(), "no_readings").otherwise("present")
+    return both.select("window_start", "device_id", F.coalesce("readings", F.lit(0)).alias("readings"),
+                       F.coalesce("gold_rows", F.lit(0)).alias("gold_rows"), status.alias("status"))

@@ -385,3 +385,20 @@ f AS (
   FROM c)
 SELECT best_z, f1, precision, recall FROM f ORDER BY f1 DESC NULLS LAST, best_z ASC LIMIT 1
 """
+
+
+def gold_window_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per device-minute: readings in silver against alert rows in gold, with a status."""
+    return history.window_completeness(load(spark, root, "silver_readings"), load(spark, root, "gold_alerts"))
+
+
+GOLD_WINDOW_COMPLETENESS_SQL = f"""
+WITH r AS (SELECT {_minute_sql()} AS window_start, device_id, count(*) AS readings FROM silver_readings GROUP BY 1, 2),
+g AS (SELECT make_timestamp(epoch_us("window".start)) AS window_start, device_id, count(*) AS gold_rows
+      FROM gold_alerts GROUP BY 1, 2)
+SELECT coalesce(r.window_start, g.window_start) AS window_start, coalesce(r.device_id, g.device_id) AS device_id,
+       coalesce(readings, 0) AS readings, coalesce(gold_rows, 0) AS gold_rows,
+       CASE WHEN gold_rows IS NULL THEN 'missing_in_gold' WHEN readings IS NULL THEN 'no_readings'
+            ELSE 'present' END AS status
+FROM r FULL OUTER JOIN g ON r.window_start = g.window_start AND r.device_id = g.device_id
+"""

@@ -18,6 +18,7 @@ CASES = [
     (reports.gold_rerun_conflicts, reports.GOLD_RERUN_CONFLICTS_SQL),
     (reports.alert_flapping, reports.ALERT_FLAPPING_SQL),
     (readings.device_uptime_daily, readings.DEVICE_UPTIME_DAILY_SQL),
+    (readings.gold_window_completeness, readings.GOLD_WINDOW_COMPLETENESS_SQL),
     (readings.device_id_variants, readings.DEVICE_ID_VARIANTS_SQL),
     (readings.grade_windows_batch, readings.GRADE_WINDOWS_BATCH_SQL),
     (readings.pressure_window_stats, readings.PRESSURE_WINDOW_STATS_SQL),
