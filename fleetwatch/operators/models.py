@@ -157,8 +157,8 @@ def spike_features(readings: DataFrame, bucket_seconds: int = 3_600) -> DataFram
     base = base.withColumns({"_tn": F.col("_tv").isNotNull().cast("long"), "_vn": F.col("_vv").isNotNull().cast("long")})
     sums = {"_ts": ("sum", "_tv"), "_tc": ("sum", "_tn"), "_vs": ("sum", "_vv"), "_vc": ("sum", "_vn")}
     out = prefix_aggregates(base, ["device_id"], ["_b"], ["_t"], sums, strict_order=True)
-    t_ratio = F.col("_tv") / (F.col("_ts") / F.col("_tc"))
-    v_ratio = F.col("_vv") / (F.col("_vs") / F.col("_vc"))
+    t_ratio = F.try_divide(F.col("_tv"), F.try_divide(F.col("_ts"), F.col("_tc")))
+    v_ratio = F.try_divide(F.col("_vv"), F.try_divide(F.col("_vs"), F.col("_vc")))
 
     def safe_log(r):
         return F.when(r.isNotNull() & (r > 0) & _finite(r), F.log(r)).otherwise(F.lit(0.0))

@@ -88,3 +88,18 @@ def test_spike_classifier_quality(spark, root):
     assert _auc(labels, merged["score"].to_numpy()) >= 0.95
     assert (merged["predicted"] & labels).sum() / labels.sum() >= 0.8
     assert merged["score"].between(0, 1).all()
+
+
+def test_spike_features_tolerate_zero_means(spark):
+    import datetime as dt
+
+    from fleetwatch.operators.models import spike_features
+
+    # made-up readings whose vibration history averages exactly zero
+    rows = [("d", dt.datetime(2024, 1, 1, 0, 0, s), 50.0, 0.0, 1.0, False) for s in range(5)]
+    rows.append(("d", dt.datetime(2024, 1, 1, 0, 0, 9), 150.0, 0.5, 1.0, True))
+    df = spark.createDataFrame(rows, "device_id string, event_time timestamp, temperature_c double, "
+                                     "vibration_mm_s double, pressure_psi double, injected_anomaly boolean")
+    out = {r["event_time"].second: r for r in spike_features(df).collect()}
+    assert out[9]["log_vib_ratio"] == 0.0 and out[9]["log_temp_ratio"] > 1.0
+    assert out[0]["has_history"] == 0.0
