@@ -3,6 +3,7 @@
     python -m fleetwatch fleet_kpis /data/telemetry /data/out/fleet_kpis
     spark-submit --py-files fleetwatch.zip fleetwatch/__main__.py fleet_kpis /data/telemetry /data/out/kpis
     python -m fleetwatch --list
+    python -m fleetwatch --explain fleet_kpis /data/telemetry
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings are those of the submitting environment.
@@ -35,18 +36,24 @@ def main(argv=None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the job's formatted physical plan instead of writing its result")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
         for name, fn in sorted(jobs.items()):
             print(f"{name:32s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if args.job not in jobs or not args.root or not args.output:
-        parser.error("give a known job, the tables folder and an output path")
+    if args.job not in jobs or not args.root or not (args.output or args.explain):
+        parser.error("give a known job, the tables folder and an output path (or --explain)")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"fleetwatch-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.root).write.format(args.format).mode("errorifexists").save(args.output)
+    result = jobs[args.job](spark, args.root)
+    if args.explain:
+        result.explain(mode="formatted")
+    else:
+        result.write.format(args.format).mode("errorifexists").save(args.output)
     return 0
 
 
