@@ -318,3 +318,13 @@ def test_position_repair_reports_removed_rows(spark, odd):
     distinct_positions = bronze.select("topic", "partition", "offset").distinct().count()
     assert report == {"rows_before": bronze.count(), "rows_after": distinct_positions,
                       "removed": bronze.count() - distinct_positions}
+
+
+SCAN_JOBS = [readings.window_zscore_flags, readings.rolling_zscore_flags, readings.device_activity_sessions,
+             readings.multi_resolution_rollup, raw.offset_gaps]
+
+
+@pytest.mark.parametrize("job", SCAN_JOBS, ids=[j.__name__ for j in SCAN_JOBS])
+def test_no_single_partition_step(spark, odd, job):
+    # an unpartitioned window (or any global ordering) over readings shows up as a single-partition exchange
+    assert "SinglePartition" not in _plan(job(spark, odd))
