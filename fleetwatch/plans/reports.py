@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch.operators import history, reports
 from fleetwatch.plans.common import load
+from fleetwatch.schemas import GOLD_SCHEMA
+from fleetwatch.sources.tables import read_table_or_empty, table_path
 
 
 def latest_window_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +44,12 @@ def hourly_severity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """One refresh of the fleet report: tiles, status lines and the last hour's timeline."""
-    return reports.dashboard_snapshot(load(spark, root, "gold_alerts"))
+    """One refresh of the fleet report: tiles, status lines and the last hour's timeline.
+
+    An alert table that does not exist yet gives an empty report.
+    """
+    alerts = read_table_or_empty(spark, table_path(root, "gold_alerts"), GOLD_SCHEMA)
+    return reports.dashboard_snapshot(alerts)
 
 
 def severity_transitions(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,17 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def read_table_or_empty(spark: SparkSession, path: str, schema, format: str = "parquet") -> DataFrame:
+    """Like :func:`read_table`, but a table that does not exist yet reads as empty with ``schema``.
+
+    For reports refreshed on a schedule, which may run before a stream has
+    committed its first file.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_table(spark, path, format=format)
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """A file stream lists a folder; a single-file table becomes a glob matching only that file."""
     path = path.rstrip("/")

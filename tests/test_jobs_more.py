@@ -328,3 +328,7 @@ SCAN_JOBS = [readings.window_zscore_flags, readings.rolling_zscore_flags, readin
 def test_no_single_partition_step(spark, odd, job):
     # an unpartitioned window (or any global ordering) over readings shows up as a single-partition exchange
     assert "SinglePartition" not in _plan(job(spark, odd))
+
+
+def test_dashboard_before_the_first_alert(spark, tmp_path):
+    assert reports.dashboard_snapshot(spark, str(tmp_path)).count() == 0
