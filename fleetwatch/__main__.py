@@ -4,6 +4,7 @@
     spark-submit --py-files fleetwatch.zip fleetwatch/__main__.py fleet_kpis /data/telemetry /data/out/kpis
     python -m fleetwatch --list
     python -m fleetwatch --explain fleet_kpis /data/telemetry
+    python -m fleetwatch regrade_alerts /data/telemetry /data/out/regraded --set z=2.5
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster
 settings are those of the submitting environment.
@@ -29,6 +30,21 @@ def available_jobs() -> dict:
     return jobs
 
 
+def _parameters(pairs) -> dict:
+    """``NAME=VALUE`` pairs as keyword arguments; integers and decimals become numbers."""
+    out = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        for convert in (int, float):
+            try:
+                value = convert(value)
+                break
+            except ValueError:
+                continue
+        out[name] = value
+    return out
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="fleetwatch", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -36,6 +52,8 @@ def main(argv=None) -> int:
     parser.add_argument("output", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="job parameter, e.g. --set z=2.5 (numbers are converted)")
     parser.add_argument("--explain", action="store_true",
                         help="print the job's formatted physical plan instead of writing its result")
     args = parser.parse_args(argv)
@@ -49,7 +67,7 @@ def main(argv=None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"fleetwatch-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.root)
+    result = jobs[args.job](spark, args.root, **_parameters(args.set))
     if args.explain:
         result.explain(mode="formatted")
     else:

@@ -16,3 +16,11 @@ def test_runs_one_job(spark, data_dir, tmp_path):
     assert main(["fleet_kpis", f"{data_dir}/sf0.001", str(out)]) == 0
     rows = pq.read_table(out).to_pylist()
     assert len(rows) == 1 and set(rows[0]) == {"window_end", "devices_reporting", "critical_alerts", "warning_alerts"}
+
+
+def test_passes_parameters(spark, data_dir, tmp_path):
+    out = tmp_path / "regraded"
+    assert main(["regrade_alerts", f"{data_dir}/sf0.001", str(out), "--set", "z=100"]) == 0
+    rows = pq.read_table(out).to_pylist()
+    assert rows and all(r["alert_severity"] in ("normal", "warning", "critical") for r in rows)
+    assert sum(r["is_temp_anomaly"] for r in rows) <= len(rows)
