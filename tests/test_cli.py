@@ -19,8 +19,9 @@ def test_runs_one_job(spark, data_dir, tmp_path):
 
 
 def test_passes_parameters(spark, data_dir, tmp_path):
-    out = tmp_path / "regraded"
-    assert main(["regrade_alerts", f"{data_dir}/sf0.001", str(out), "--set", "z=100"]) == 0
-    rows = pq.read_table(out).to_pylist()
-    assert rows and all(r["alert_severity"] in ("normal", "warning", "critical") for r in rows)
-    assert sum(r["is_temp_anomaly"] for r in rows) <= len(rows)
+    flagged = {}
+    for z in ("1", "100"):
+        out = tmp_path / f"regraded-{z}"
+        assert main(["regrade_alerts", f"{data_dir}/sf0.001", str(out), "--set", f"z={z}"]) == 0
+        flagged[z] = sum(r["is_temp_anomaly"] for r in pq.read_table(out).to_pylist())
+    assert flagged["100"] < flagged["1"]
