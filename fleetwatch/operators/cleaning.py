@@ -64,17 +64,19 @@ def _all_fields_absent(payload: Column) -> Column:
 def reject_reason(payload: str = "raw_payload", finite_only: bool = False) -> Column:
     """First failing check of a parsed row, or NULL when the row is valid.
 
-    Must be evaluated on the output of :func:`parse_payload`.  The raw-text
-    re-parse behind ``malformed_json`` only runs for rows whose typed fields
-    are all NULL, which are rare.
+    Must be evaluated on the output of :func:`parse_payload`.  The parse only
+    fills fields from a JSON object, so a row with any typed field is an
+    object; the object check and the raw-text re-parse behind
+    ``malformed_json`` only run for rows whose typed fields are all NULL,
+    which are rare.
     """
     p = F.col(payload)
     typed_all_null = F.lit(True)
     for name in READING_COLUMNS:
         typed_all_null = typed_all_null & F.col(name).isNull()
     reason = (
-        F.when(p.isNull() | (F.trim(p) == "") | ~is_json_object(p), F.lit("malformed_json"))
-        .when(typed_all_null & _all_fields_absent(p), F.lit("malformed_json"))
+        F.when(p.isNull() | (F.trim(p) == ""), F.lit("malformed_json"))
+        .when(typed_all_null & (~is_json_object(p) | _all_fields_absent(p)), F.lit("malformed_json"))
         .when(F.col("device_id").isNull(), F.lit("missing_device_id"))
         .when(F.col("event_time").isNull(), F.lit("invalid_event_time"))
     )
