@@ -124,8 +124,9 @@ def backtest_incidents(alerts: DataFrame, incidents: DataFrame, thresholds=BACKT
     std_t, std_v = F.col("temp_std"), F.col("vib_std")
     hit = (F.coalesce(std_t.isNotNull() & (F.abs("temp_mean") > F.col("z") * std_t), F.lit(False))
            | F.coalesce(std_v.isNotNull() & (F.abs("vib_mean") > F.col("z") * std_v), F.lit(False)))
+    # flagged (z, device, window start) keys feed four branches below; written once, read four times
     keys = (g.where(hit).groupBy("z", "_dev", "_start").agg(F.count(F.lit(1)).alias("_n"))
-            .withColumn("_hb", _hour("_start")))
+            .withColumn("_hb", _hour("_start"))).checkpoint()
     inc = incidents.select("incident_id", "opened_at", match_device_id("device_id").alias("_dev"))
     window = F.expr(f"INTERVAL {int(before_hours)} HOURS")
     lo = F.col("opened_at") - window
