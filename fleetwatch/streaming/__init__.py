@@ -11,9 +11,19 @@ from fleetwatch.streaming.jobs import (
     detect_from_bronze,
     ingest,
     refine,
+    replay_by_batch,
     resume_ingest,
     run_pipeline,
     watermark_drops,
 )
 
-__all__ = ["detect", "detect_from_bronze", "ingest", "refine", "resume_ingest", "run_pipeline", "watermark_drops"]
+__all__ = [
+    "detect",
+    "detect_from_bronze",
+    "ingest",
+    "refine",
+    "replay_by_batch",
+    "resume_ingest",
+    "run_pipeline",
+    "watermark_drops",
+]
