@@ -332,3 +332,21 @@ def test_no_single_partition_step(spark, odd, job):
 
 def test_dashboard_before_the_first_alert(spark, tmp_path):
     assert reports.dashboard_snapshot(spark, str(tmp_path)).count() == 0
+
+
+def test_incident_copy_chains(spark):
+    from fleetwatch.operators.incidents import incident_copies
+
+    t0 = dt.datetime(2024, 1, 1, 8, 0, 0)
+    # made-up reports: 2 and 3 chain back to 1 (3 is 150 s after 1 but 90 s after 2); 4 starts anew;
+    # 5 differs in kind; 6 has another technician; 7 has the same time as 1 and a larger id
+    rows = [(1, "Dev-1 ", t0, "seal_leak", "t1", "n"), (2, "dev-1", t0 + dt.timedelta(seconds=60), "seal_leak", "t1", "n"),
+            (3, "DEV-1", t0 + dt.timedelta(seconds=150), "seal_leak", "t1", "n"),
+            (4, "dev-1", t0 + dt.timedelta(seconds=400), "seal_leak", "t1", "n"),
+            (5, "dev-1", t0 + dt.timedelta(seconds=30), None, "t1", "n"),
+            (6, "dev-1", t0 + dt.timedelta(seconds=30), "seal_leak", "t2", "n"),
+            (7, "dev-1", t0, "seal_leak", "t1", "n")]
+    df = spark.createDataFrame(rows, "incident_id bigint, device_id string, opened_at timestamp, kind string, "
+                                     "reported_by string, notes string")
+    got = {r["incident_id"]: (r["original_id"], r["seconds_after"]) for r in incident_copies(df).collect()}
+    assert got == {7: (1, 0.0), 2: (1, 60.0), 3: (1, 150.0)}
