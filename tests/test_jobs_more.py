@@ -350,3 +350,27 @@ def test_incident_copy_chains(spark):
                                      "reported_by string, notes string")
     got = {r["incident_id"]: (r["original_id"], r["seconds_after"]) for r in incident_copies(df).collect()}
     assert got == {7: (1, 0.0), 2: (1, 60.0), 3: (1, 150.0)}
+
+
+def test_episodes_and_transitions_by_hand(spark):
+    from fleetwatch.operators.history import alert_episodes, severity_transitions
+
+    t0 = dt.datetime(2024, 1, 1, 0, 0)
+
+    def row(minute, severity):
+        start = t0 + dt.timedelta(minutes=minute)
+        return ((start, start + dt.timedelta(minutes=1)), "d", 1.0, 1.0, 1.0, 1.0, False, False, severity)
+
+    # made-up alert rows: minute 1 was rerun (warning, then critical); minute 3 is normal; minute 5 is missing
+    rows = [row(0, "warning"), row(1, "warning"), row(1, "critical"), row(2, "warning"), row(3, "normal"),
+            row(4, "warning"), row(6, "critical")]
+    gold = spark.createDataFrame(rows, "window struct<start:timestamp,end:timestamp>, device_id string, "
+                                       "temp_mean double, temp_std double, vib_mean double, vib_std double, "
+                                       "is_temp_anomaly boolean, is_vibration_anomaly boolean, alert_severity string")
+    episodes = sorted((r["episode_start"].minute, r["episode_end"].minute, r["windows"], r["critical_windows"],
+                       r["worst"]) for r in alert_episodes(gold).collect())
+    assert episodes == [(0, 3, 3, 1, "critical"), (4, 5, 1, 0, "warning"), (6, 7, 1, 1, "critical")]
+    changes = sorted((r["window_start"].minute, r["from_severity"], r["to_severity"], r["gap_minutes"])
+                     for r in severity_transitions(gold).collect())
+    assert changes == [(1, "warning", "critical", 1), (2, "critical", "warning", 1), (3, "warning", "normal", 1),
+                       (4, "normal", "warning", 1), (6, "warning", "critical", 2)]
