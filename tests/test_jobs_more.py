@@ -374,3 +374,22 @@ def test_episodes_and_transitions_by_hand(spark):
                      for r in severity_transitions(gold).collect())
     assert changes == [(1, "warning", "critical", 1), (2, "critical", "warning", 1), (3, "warning", "normal", 1),
                        (4, "normal", "warning", 1), (6, "warning", "critical", 2)]
+
+
+def test_nan_counts_as_equal_by_hand(spark):
+    from fleetwatch.operators.history import conflicting_duplicates, stuck_windows
+
+    nan = float("nan")
+    t = dt.datetime(2024, 1, 1, 0, 0, 1)
+    schema = ("device_id string, event_time timestamp, temperature_c double, vibration_mm_s double, "
+              "pressure_psi double, injected_anomaly boolean")
+    # made-up readings: device a is stuck at NaN temperature; b mixes NaN with numbers; c copies agree (NaN = NaN)
+    rows = [("a", t + dt.timedelta(seconds=i), nan, float(i), 1.0, None) for i in range(3)]
+    rows += [("b", t + dt.timedelta(seconds=i), v, float(i), 1.0, None) for i, v in enumerate([nan, 1.0, 1.0])]
+    rows += [("c", t, nan, 1.0, 1.0, None), ("c", t, nan, 1.0, 1.0, False), ("d", t, 1.0, 1.0, 1.0, None),
+             ("d", t, 2.0, 1.0, 1.0, None)]
+    df = spark.createDataFrame(rows, schema)
+    stuck = {r["device_id"]: (r["stuck_temperature"], r["stuck_vibration"]) for r in stuck_windows(df).collect()}
+    assert stuck == {"a": (True, False)}
+    conflicts = {r["device_id"]: (r["copies"], r["temp_min"], r["temp_max"]) for r in conflicting_duplicates(df).collect()}
+    assert conflicts == {"d": (2, 1.0, 2.0)}
