@@ -7,6 +7,7 @@ from fleetwatch.llm.benchmark_leaks import with_leaks
 from fleetwatch.llm.interleaving import interleaved
 from fleetwatch.llm.language_tags import train_languages, with_language
 from fleetwatch.llm.mixing import mixed, word_count
+from fleetwatch.llm.page_text import main_text
 from fleetwatch.llm.shingle_join import similar_documents
 from fleetwatch.llm.term_fingerprints import fingerprints_with_edits
 from fleetwatch.llm.toxicity import train_on_labels, with_toxicity
@@ -80,3 +81,8 @@ def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judged_urls(load(spark, root, "pages").select("page_id", "url"), rules).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each page."""
+    return main_text(load(spark, root, "pages"))

@@ -24,6 +24,8 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>|*_-«»„“”’…¡¿"
 PREFIXES = (4, 5, 6)
 #: Standard deviations by which a feature must be commoner in toxic text than in unlabelled text.
 LEAST_SURPRISE = 6
+#: Estimated share of toxic documents among those that hold a feature.
+LEAST_PURITY = 0.75
 #: Words a task remembers before it starts afresh.
 HELD_WORDS = 300_000
 
@@ -95,7 +97,7 @@ def _feature_counts(sample: DataFrame) -> DataFrame:
     return counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled"))
 
 
-def _fit(rows: list, count: int, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4):
+def _fit(rows: list, count: int, prior: float, steps: int = 1000, rate: float = 0.05, decay: float = 1e-5):
     """Weights and bias that minimise the non-negative risk; ``rows`` holds (feature numbers, toxic, unlabelled)."""
     lengths = np.array([len(r[0]) for r in rows])
     row = np.repeat(np.arange(len(rows)), lengths)
@@ -126,8 +128,8 @@ def train_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, most_toxic:
     ``prior`` is the share of toxic documents in ``docs``.  At most
     ``most_toxic`` confirmed and about ``most_unlabelled`` other documents,
     drawn by a seeded hash of their ids, are used for fitting.  Features must
-    occur in three confirmed documents, and far more often there than in
-    unlabelled text.  With
+    occur in three confirmed documents and, by their frequency in unlabelled
+    text, mostly in toxic ones.  With
     no confirmed example the model calls nothing toxic.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
@@ -143,7 +145,7 @@ def train_toxicity(docs: DataFrame, toxic: DataFrame, prior: float, most_toxic:
     share, usual = F.col("toxic") / sizes[0], (F.col("unlabelled") + 1) / (sizes[1] + 2)
     surprise = (share - usual) / F.sqrt(usual * (1 - usual) / sizes[0])
     features = [r[0] for r in _feature_counts(sample).where(
-        (F.col("toxic") >= 3) & (share > 2 * usual) & (surprise > LEAST_SURPRISE)).orderBy(
+        (F.col("toxic") >= 3) & (share * prior > LEAST_PURITY * usual) & (surprise > LEAST_SURPRISE)).orderBy(
         (share * F.log(share / usual)).desc(), "feature").limit(most_features).collect()]
     numbers = {f: i for i, f in enumerate(features)}
 
