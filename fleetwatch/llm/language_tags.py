@@ -16,22 +16,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.arrow_columns import with_columns_from_text
+from fleetwatch.llm.hashing import mix
 
 #: Rows of the weight table that features hash into; the last one is padding.
 FEATURES = 2 ** 16
-#: Features of a word at most; a longer word keeps its affixes and first n-grams.
-WORD_FEATURES = 40
 #: Words in one run of forward-backward, and words a task remembers before it starts afresh.
-RUN_WORDS, HELD_WORDS = 400_000, 200_000
+RUN_WORDS, HELD_WORDS = 400_000, 600_000
 UNDETERMINED = "und"
 
 
-def word_features(word: str) -> list[int]:
-    """Hashed word, affixes of 1 to 4 letters and n-grams of 2 and 3 letters."""
-    w = f"^{word.lower()}$"
-    names = [w, *(f"<{w[:n]}" for n in range(2, 6)), *(f">{w[-n:]}" for n in range(2, 6)),
-             *(w[i:i + n] for n in (3, 2) for i in range(len(w) - n + 1))]
-    return [crc32(n.encode("utf-8", "replace")) % (FEATURES - 1) for n in names[:WORD_FEATURES]]
+def word_features(words: list[str]) -> np.ndarray:
+    """Feature numbers of each word: itself, affixes of 2 to 4 letters and n-grams of 3 letters.
+
+    Words become rows of letters between a start and an end mark, and every
+    n-gram is hashed for all words at once.  Of a word over 16 letters, the
+    first and last 8 count.
+    """
+    marked = [f"^{w if len(w) <= 16 else w[:8] + w[-8:]}$"[:18] for w in map(str.lower, words)]
+    forth, back = (np.array(x, "U18").view(np.uint32).reshape(-1, 18).astype(np.uint64) for x in (
+        marked, [w[::-1] for w in marked]))
+    grams = forth[:, :-2] | forth[:, 1:-1] << np.uint64(21) | forth[:, 2:] << np.uint64(42)
+    found = [mix(grams[:, i]) for i in range(16)]
+    for letters, salt in ((forth, 1), (back, 2)):
+        affix = mix(letters[:, 0] | letters[:, 1] << np.uint64(21) | letters[:, 2] << np.uint64(42))
+        for i in (3, 4):
+            affix = mix(affix + letters[:, i] + np.uint64(salt))
+            found.append(affix)
+    whole = np.zeros(len(words), np.uint64)
+    for i in range(18):
+        whole = mix(whole + forth[:, i] + np.uint64(3))
+    numbers = (np.stack([*found, whole], axis=1) % np.uint64(FEATURES - 1)).astype(np.int64)
+    numbers[:, :16][forth[:, 2:] == 0] = FEATURES - 1
+    return numbers
 
 
 def forward_backward(emitted: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, start: np.ndarray):
@@ -73,22 +89,21 @@ class LanguageModel:
         """A function from lists of words to the label probabilities of all words, laid end to end."""
         held, table = {}, np.zeros((HELD_WORDS, len(self.languages)), np.float32)
 
-        def number(word: str) -> int:
-            found = held.get(word)
-            if found is None:
-                found = held[word] = len(held)
-                scores = self.weights[word_features(word)].sum(axis=0)
-                table[found] = np.exp(np.maximum(scores - scores.max(), -30))
-            return found
-
         def emissions(words: list) -> np.ndarray:
-            """Rows for the words, in parts that the memory of known words can hold."""
+            """A row for each word; words not seen lately are scored together."""
             out = np.empty((len(words), len(self.languages)), np.float32)
-            for i in range(0, len(words), HELD_WORDS // 2):
-                part = words[i:i + HELD_WORDS // 2]
-                if len(held) + len(part) > HELD_WORDS and len(held) > HELD_WORDS // 2:
+            for i in range(0, len(words), HELD_WORDS // 3):
+                part = words[i:i + HELD_WORDS // 3]
+                new = [w for w in set(part) if w not in held]
+                if len(held) + len(new) > HELD_WORDS:
                     held.clear()
-                out[i:i + len(part)] = table[np.fromiter(map(number, part), np.int64, len(part))]
+                    new = list(set(part))
+                if new:
+                    first = len(held)
+                    held.update(zip(new, range(first, first + len(new))))
+                    scores = self.weights[word_features(new)].sum(axis=1)
+                    table[first:first + len(new)] = np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))
+                out[i:i + len(part)] = table[np.fromiter(map(held.__getitem__, part), np.int64, len(part))]
             return out
 
         def tag(texts: list) -> np.ndarray:
@@ -128,10 +143,7 @@ def _fit(spans: list, languages: list, length: int, steps: int, batch: int, seed
     rng, k = np.random.default_rng(seed), len(languages)
     numbers = {}
     coded = [np.array([numbers.setdefault(w, len(numbers)) for w in words]) for _, words in spans]
-    features = np.full((len(numbers), WORD_FEATURES), FEATURES - 1)
-    for word, i in numbers.items():
-        found = word_features(word)
-        features[i, :len(found)] = found
+    features = word_features(list(numbers))
     label = np.array([languages.index(lang) for lang, _ in spans])
     of = [np.flatnonzero(label == i) for i in range(k)]
     weights, moves, start = np.zeros((FEATURES, k)), np.zeros((k, k)), np.zeros(k)
@@ -155,7 +167,7 @@ def _fit(spans: list, languages: list, length: int, steps: int, batch: int, seed
         inner = np.setdiff1d(np.arange(len(words)), first)
         # Expected moves, from the chances of both ends: exact up to their dependence, which the true moves correct.
         seen, expected = (np.einsum("ni,nj->ij", x[inner - 1], x[inner]) for x in (np.eye(k)[truth], chances))
-        slopes = [np.stack([np.bincount(rows.ravel(), np.repeat(wrong[:, i], WORD_FEATURES), FEATURES) for i in range(k)], 1),
+        slopes = [np.stack([np.bincount(rows.ravel(), np.repeat(wrong[:, i], rows.shape[1]), FEATURES) for i in range(k)], 1),
                   seen - expected, wrong[first].sum(axis=0)]
         slopes[0][-1] = 0
         for x, slope, square in zip((weights, moves, start), slopes, squares):
