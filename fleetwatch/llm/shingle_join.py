@@ -16,7 +16,7 @@ from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.components import components
@@ -27,8 +27,10 @@ from fleetwatch.llm.storage import saved
 BAND = 1.25
 #: Rows in one output batch of the Python stages.
 BATCH = 100_000
-#: Members of a block that are compared with all others of the block in the first closing round.
-FIRST_PIVOTS = 32
+#: Sets, and shingles of sets, in one tile of a crowded cluster.
+TILE_SETS, TILE_SHINGLES = 1_000, 1_000_000
+#: Shingles whose owners are compared in one matrix product.
+COLUMNS = 2_048
 
 
 @lru_cache(None)
@@ -192,48 +194,83 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(100 * both >= percent * either).select("a", "b")
 
 
-def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    return members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _links_within(percent: int):
+    """A function that compares all sets of one group and links each to the first of its component there."""
+    def compare(group: pa.Table) -> pa.Table:
+        nodes = group.column("node").to_numpy()
+        lists = group.column("shingles").combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        owner = np.repeat(np.arange(len(nodes)), sizes)
+        _, token, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        numbers = np.cumsum(counts > 1) - 1
+        shared = counts[token] > 1
+        owner, token = owner[shared], numbers[token[shared]]
+        order = np.argsort(token, kind="stable")
+        owner, token = owner[order], token[order]
+        both = np.zeros((len(nodes), len(nodes)), np.float32)
+        for low in range(0, numbers[-1] + 1, COLUMNS):
+            part = slice(*np.searchsorted(token, (low, low + COLUMNS)))
+            held = np.zeros((len(nodes), COLUMNS), np.float32)
+            held[owner[part], token[part] - low] = 1
+            both += held @ held.T
+        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+        np.fill_diagonal(linked, True)
+        label = np.arange(len(nodes))
+        while True:
+            lower = np.where(linked, label[None, :], len(nodes)).min(axis=1)
+            if (lower == label).all():
+                break
+            label = lower
+        found = label != np.arange(len(nodes))
+        return pa.table({"a": nodes[found], "b": nodes[label[found]]})
+
+    return compare
+
+
+def _links_in_unsettled_blocks(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among the nodes of every block that still spans several components.
+
+    Blocks with nodes in common form a cluster, so nodes that share several
+    blocks are compared once.  A crowded cluster is dealt into tiles, and
+    every two tiles meet in a group of bounded size: a set is copied once for
+    each tile, never once for each other set.
+    """
+    members = shared.select("key", "node").union(shared.select("key", "pivot")).distinct()
+    root = F.coalesce("root", "node")
+    blocks = members.join(roots, "node", "left").groupBy("key").agg(
+        F.min(root).alias("low"), F.max(root).alias("high"), F.count(F.lit(1)).alias("n"), F.min("node").alias("first"))
+    near = saved(members.join(blocks.where("low < high and n > 2").select("key", "first"), "key").select(
+        F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "unsettled-blocks")
+    clusters = components(near)
+    clusters = clusters.union(clusters.select("root", "root").distinct())
+    sized = clusters.join(sets.select("node", "size"), "node")
+    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("size") / TILE_SHINGLES))
+    dealt = clusters.join(sized.groupBy("root").agg(tiles.alias("tiles")), "root").select(
+        "root", "node", F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other"))
+    met = dealt.select("root", "node", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"))
+    return met.join(sets.select("node", "shingles"), "node").groupBy("root", "one", "two").applyInArrow(
+        _links_within(percent), "a long, b long")
 
 
 def similar_sets(docs: DataFrame, named: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, root) for every shingle set with a similar one; ``root`` names its component.
 
-    The first round verifies each node against one node per shared block.  A
-    block whose nodes then lie in one component has nothing more to tell.  In
-    the others, further nodes are compared with all nodes of other components,
-    first 32 to a block and then ever more, until every pair is settled.
+    First each node is verified against one node of each block it shares.  A
+    block whose nodes then lie in one component has nothing more to tell; in
+    the others, all nodes are compared.  The cost of that grows with the size of
+    clusters of texts that are alike, but not alike enough.
     """
     keyed = _keyed_nodes(docs, width, percent).repartition("route").select("key", "node", "leader")
     shared = saved(keyed.sortWithinPartitions("key", "node").mapInArrow(
         _shared_keys, "key long, node long, pivot long"), "shared-blocks")
     wanted = shared.select("node").union(shared.select("pivot")).distinct()
-    sets = saved(_sets_of_nodes(docs, named, wanted, width), "shingle-sets")
+    sets = saved(_sets_of_nodes(docs, named, wanted, width).withColumn("size", F.size("shingles")), "shingle-sets")
     links = saved(_verified(shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, percent),
                   "similar-sets")
     roots = components(links)
-    members = shared.select("key", "node").union(shared.select("key", "pivot")).distinct()
-    pivots = FIRST_PIVOTS
-    while True:
-        labelled = _labelled(members, roots)
-        unsettled = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                                F.count(F.lit(1)).alias("n")).where("low < high")
-        if pivots == FIRST_PIVOTS:
-            unsettled = unsettled.where("n > 2")  # the two of a pair have met
-        labelled = saved(labelled.join(unsettled.select("key"), "key", "left_semi"), "unsettled-blocks")
-        if labelled.isEmpty():
-            return roots
-        nth = F.row_number().over(Window.partitionBy("key").orderBy("node"))
-        chosen = labelled.withColumn("nth", nth).where(F.col("nth") <= pivots).select(
-            "key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-        pairs = labelled.join(chosen, "key").where("b < node and root <> root_b").select(F.col("node").alias("a"), "b")
-        found = saved(_verified(pairs.distinct(), sets, percent), "similar-sets")
-        settled = chosen.groupBy("key").agg(F.max("b").alias("settled"))
-        members = labelled.join(settled, "key").where("node > settled").select("key", "node")
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = components(links)
-        pivots *= FIRST_PIVOTS
+    more = saved(_links_in_unsettled_blocks(shared, roots, sets, percent), "similar-sets")
+    return components(links.union(more))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
