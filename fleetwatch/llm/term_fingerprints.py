@@ -27,7 +27,7 @@ LEAST_TERMS = 8
 #: Subsets that must hold terms before their agreement is trusted.
 LEAST_WITNESSES = 16
 #: Terms that a task counts or remembers before it starts afresh.
-HELD_TERMS = 200_000
+HELD_TERMS = 500_000
 
 
 def terms_of(text: str) -> set:
