@@ -42,9 +42,37 @@ def parse_payload_text(c) -> Column:
     return F.from_json(_col(c), PAYLOAD_TEXT_SCHEMA, JSON_OPTIONS)
 
 
+def _closes_once(text: Column) -> Column:
+    return text.rlike(r"\}\s*$") & ~text.rlike(r"\}\s*[^,}\]\s]")
+
+
+def ends_with_object(c) -> Column:
+    """False when text follows the JSON object.
+
+    In valid JSON a closing brace outside a string is followed by the end, a
+    comma or another closing bracket.  Strings are blanked only in the rare
+    texts that break this pattern as they stand.
+    """
+    blanked = F.regexp_replace(_col(c), r"""\"(?:[^"\\]++|\\.)*+\"|'(?:[^'\\]++|\\.)*+'""", "0")
+    return _closes_once(_col(c)) | _closes_once(blanked)
+
+
 def is_json_object(c) -> Column:
-    """True when the text is a complete JSON object (its top-level keys can be listed)."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when the text is a complete JSON object (its top-level keys can be listed) and nothing else."""
+    return F.json_object_keys(_col(c)).isNotNull() & ends_with_object(c)
+
+
+def device_id_value(raw, device_id) -> Column:
+    """The parsed device id if the payload gives it as a string or a number; NULL for true, false, objects and lists."""
+    doubtful = _col(device_id).rlike(r"^(true|false|\{[\s\S]*|\[[\s\S]*)$")
+    quoted = _col(raw).rlike(r"""["']device_id["']\s*:\s*["']""")
+    return F.when(~doubtful | quoted, _col(device_id))
+
+
+def event_time_value(raw, event_time) -> Column:
+    """The parsed event time unless its text lacks a date, such as a bare clock time or year."""
+    undated = _col(raw).rlike(r"""["']event_time["']\s*:\s*["'](?!\s*\d{4}-\d{2}-\d{2})""")
+    return F.when(~undated, _col(event_time))
 
 
 def measure_value(c) -> Column:

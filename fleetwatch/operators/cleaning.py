@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import MEASURES, WATERMARK_DELAY
 from fleetwatch.functions.payload import (
+    device_id_value,
+    ends_with_object,
+    event_time_value,
     is_json_object,
     measure_value,
     parse_payload_column,
@@ -42,14 +45,14 @@ def parse_payload(df: DataFrame, column: str = "raw_payload", keep=BRONZE_COLUMN
     into the scan and repeat the JSON parse once per referenced field.
     """
     kept = [c for c in keep if c in df.columns]
-    parsed = df.select(*kept, F.inline(F.array(parse_payload_column(column))))
-    return parsed.select(
-        *kept,
-        "device_id",
-        "event_time",
-        *[measure_value(F.col(m)).alias(m) for m in MEASURES],
-        "injected_anomaly",
-    )
+    parsed = df.select(*kept, F.col(column).alias("_raw"), F.inline(F.array(parse_payload_column(column))))
+    fields = {
+        "device_id": device_id_value("_raw", "device_id"),
+        "event_time": event_time_value("_raw", "event_time"),
+        **{m: measure_value(F.col(m)) for m in MEASURES},
+        "injected_anomaly": F.col("injected_anomaly"),
+    }
+    return parsed.select(*kept, *[F.when(ends_with_object("_raw"), value).alias(name) for name, value in fields.items()])
 
 
 def _nonfinite(c: Column) -> Column:

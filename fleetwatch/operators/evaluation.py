@@ -81,8 +81,10 @@ def best_threshold(readings: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFram
 
 
 def labelled_scores(readings: DataFrame) -> DataFrame:
-    """``label`` and ``score`` for every reading with a label (repeats included)."""
-    labelled = readings.where(F.col("injected_anomaly").isNotNull())
-    scored = window_zscore(labelled, keep=("injected_anomaly",))
+    """``label`` and ``score`` for every reading with a label (repeats included).
+
+    Readings without a label still count in their window's mean and deviation.
+    """
+    scored = window_zscore(readings, keep=("injected_anomaly",)).where(F.col("injected_anomaly").isNotNull())
     parts = [F.when(~F.isnan(F.col(c)), F.abs(F.col(c))) for c in ("temp_z", "vib_z")]
     return scored.select(F.col("injected_anomaly").alias("label"), F.greatest(*parts).alias("score"))

@@ -112,8 +112,10 @@ def profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11, max_iter:
     """Cluster devices by their standardized typical levels (k-means, k = min(k, devices)).
 
     MLlib's k-means (k-means|| start) gives the first solution; Lloyd steps
-    on DataFrames then run to a fixed point, so every device ends in the
-    cluster whose centroid (the mean of its members) is nearest.  Centroids
+    on DataFrames then run until no device changes its cluster, so every
+    device ends in the cluster whose centroid (the mean of its members) is
+    nearest.  A cluster that empties restarts at the device farthest from its
+    centroid.  ``max_iter`` only bounds the first solution.  Centroids
     (at most ``k`` short vectors) are the only state held on the driver.
     """
     from pyspark.ml.clustering import KMeans
@@ -128,17 +130,15 @@ def profile_clusters(readings: DataFrame, k: int = 4, seed: int = 11, max_iter:
     vec = feats.select("device_id", array_to_vector("features").alias("v"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="v").fit(vec)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_iter):
+    moved = True
+    while moved:
         cluster, dist = _nearest(centroids)
         assigned = feats.select("device_id", "features", cluster.alias("cluster"), dist.alias("distance"))
         means = assigned.groupBy("cluster").agg(*[F.avg(F.col("features")[i]).alias(f"f{i}") for i in range(3)])
         rows = {r["cluster"]: [r[f"f{i}"] for i in range(3)] for r in means.collect()}
-        if len(rows) < k:
-            break
-        new = [rows[i] for i in range(k)]
-        if new == centroids:
-            break
-        centroids = new
+        farthest = assigned.orderBy(F.desc("distance"), "device_id").limit(k - len(rows)).collect() if len(rows) < k else []
+        centroids = [rows[i] if i in rows else list(farthest.pop()["features"]) for i in range(k)]
+        moved = not feats.where(_nearest(centroids)[0] != cluster).isEmpty()
     cluster, dist = _nearest(centroids)
     return feats.select("device_id", cluster.cast("int").alias("cluster"), dist.alias("distance"))
 

@@ -78,8 +78,8 @@ def dashboard_snapshot(alerts: DataFrame) -> DataFrame:
     """One refresh of the fleet report as a single table of tiles, status lines and timeline points.
 
     ``part`` tells the three sections apart: ``kpi`` (one row), ``status``
-    (one per alert row of the latest window, ``position`` giving the urgency
-    order) and ``timeline`` (one per alert row of the last hour of windows).
+    (one per alert row of the latest window; the highest ``urgency`` comes
+    first, then the device id) and ``timeline`` (one per alert row).
     """
     kpis = fleet_kpis(alerts).select(
         F.lit("kpi").alias("part"), F.col("window_end"), F.lit(None).cast("string").alias("device_id"),
@@ -89,11 +89,11 @@ def dashboard_snapshot(alerts: DataFrame) -> DataFrame:
     status = latest_window(alerts).select(
         F.lit("status").alias("part"), F.col("window.end").alias("window_end"), "device_id", "alert_severity",
         F.lit(None).cast("long").alias("devices_reporting"), F.lit(None).cast("long").alias("critical_alerts"),
-        F.lit(None).cast("long").alias("warning_alerts"), "temp_mean", "vib_mean")
-    recent = alerts.where(F.col("window.end") > latest_end(alerts) - F.expr("INTERVAL 1 HOUR"))
-    timeline = alert_timeline(recent).select(
+        F.lit(None).cast("long").alias("warning_alerts"), "temp_mean", "vib_mean",
+        severity_rank("alert_severity").cast("int").alias("urgency"))
+    timeline = alert_timeline(alerts).select(
         F.lit("timeline").alias("part"), "window_end", "device_id", "alert_severity",
         F.lit(None).cast("long").alias("devices_reporting"), F.lit(None).cast("long").alias("critical_alerts"),
         F.lit(None).cast("long").alias("warning_alerts"), F.lit(None).cast("double").alias("temp_mean"),
         F.lit(None).cast("double").alias("vib_mean"))
-    return kpis.unionByName(status).unionByName(timeline)
+    return kpis.unionByName(status, allowMissingColumns=True).unionByName(timeline, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from fleetwatch.functions.columns import utc_day
 from fleetwatch.operators import cleaning, history, rules, stats, topic
 from fleetwatch.operators.sequence import row_at_rank
 from fleetwatch.plans.common import load, source_path
+from fleetwatch.plans.raw import stats_differ
 from fleetwatch.schemas import GOLD_SCHEMA, SILVER_SCHEMA
 from fleetwatch.sources.tables import (
     path_exists,
@@ -169,9 +170,7 @@ def stream_batch_parity(spark: SparkSession, root: str, tolerance: float = 1e-9)
     j = s.join(b, ["window", "device_id"], "full_outer")
     differ = F.lit(False)
     for c in cols:
-        a, bb = F.col(f"s_{c}"), F.col(f"b_{c}")
-        close = F.coalesce(F.abs(a - bb) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(bb)), F.lit(False))
-        differ = differ | ~(a.eqNullSafe(bb) | close)
+        differ = differ | stats_differ(f"s_{c}", f"b_{c}", tolerance)
     for c in flags:
         differ = differ | ~F.col(f"s_{c}").eqNullSafe(F.col(f"b_{c}"))
     side = F.when(F.col("_b").isNull(), "stream_only").when(F.col("_s").isNull(), "batch_only").when(differ, "both")
@@ -220,17 +219,20 @@ def dedup_silver_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_alerts(existing: DataFrame, updates: DataFrame) -> DataFrame:
-    """Alert table after merging ``updates`` keyed on (window, device_id): updates win."""
-    current = history.any_copy(updates, ["window", "device_id"], list(rules.GOLD_COLUMNS))
-    kept = existing.join(current.select("window", "device_id"), ["window", "device_id"], "left_anti")
-    return kept.unionByName(current)
+    """Alert table after merging ``updates`` keyed on (window, device_id): updates win, one row stays for each key."""
+    keys = ["window", "device_id"]
+    current = history.any_copy(updates, keys, list(rules.GOLD_COLUMNS))
+    kept = existing.join(current.select(*keys), keys, "left_anti")
+    return history.any_copy(kept, keys, list(rules.GOLD_COLUMNS)).unionByName(current)
 
 
 def upsert_gold_reruns(spark: SparkSession, root: str) -> DataFrame:
-    """One current alert row per window and device, merged into a new alert table."""
+    """One current alert row per window and device: rows of keys stored again are merged into the alert table."""
     out = new_work_dir(spark, "upsert-gold")
     gold = load(spark, root, "gold_alerts")
-    write_table(merge_alerts(spark.createDataFrame([], gold.schema), gold), f"{out}/gold")
+    repeated = gold.groupBy("window", "device_id").count().where("count > 1")
+    reruns = gold.join(repeated.select("window", "device_id"), ["window", "device_id"], "left_semi")
+    write_table(merge_alerts(gold, reruns), f"{out}/gold")
     return read_table(spark, f"{out}/gold")
 
 

@@ -116,9 +116,11 @@ def silver_bronze_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return both.select("device_id", "event_time", side.alias("side")).where(F.col("side").isNotNull())
 
 
-def _stats_differ(a, b, tolerance: float):
+def stats_differ(a: str, b: str, tolerance: float):
+    """Whether two statistics differ; the relative tolerance applies to finite numbers only, and NaN equals NaN."""
     a, b = F.col(a), F.col(b)
-    close = F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
+    largest = F.greatest(F.abs(a), F.abs(b))  # NaN is above infinity
+    close = (largest < F.lit(float("inf"))) & (F.abs(a - b) <= F.lit(tolerance) * largest)
     return ~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))
 
 
@@ -132,7 +134,7 @@ def gold_silver_consistency(spark: SparkSession, root: str, tolerance: float = 1
     joined = gold.join(renamed, ["window", "device_id"], "left")
     differ = F.lit(False)
     for s in stats:
-        differ = differ | _stats_differ(s, f"_r_{s}", tolerance)
+        differ = differ | stats_differ(s, f"_r_{s}", tolerance)
     rank = (F.when(F.col("_found").isNull(), 1).when(differ, 2)
             .when(~F.col("alert_severity").eqNullSafe(F.col("_r_sev")), 3).otherwise(4))
     names = F.when(F.col("_rank") == 1, "no_readings").when(F.col("_rank") == 2, "stats_differ").when(
@@ -332,13 +334,13 @@ j AS (
   SELECT g."window", g.device_id,
          CASE WHEN r.ws IS NULL THEN 1
               WHEN NOT (g.temp_mean IS NOT DISTINCT FROM r.temp_mean
-                        OR coalesce(abs(g.temp_mean - r.temp_mean) <= 1e-6 * greatest(abs(g.temp_mean), abs(r.temp_mean)), false))
+                        OR coalesce(isfinite(g.temp_mean) AND isfinite(r.temp_mean) AND abs(g.temp_mean - r.temp_mean) <= 1e-6 * greatest(abs(g.temp_mean), abs(r.temp_mean)), false))
                 OR NOT (g.temp_std IS NOT DISTINCT FROM r.temp_std
-                        OR coalesce(abs(g.temp_std - r.temp_std) <= 1e-6 * greatest(abs(g.temp_std), abs(r.temp_std)), false))
+                        OR coalesce(isfinite(g.temp_std) AND isfinite(r.temp_std) AND abs(g.temp_std - r.temp_std) <= 1e-6 * greatest(abs(g.temp_std), abs(r.temp_std)), false))
                 OR NOT (g.vib_mean IS NOT DISTINCT FROM r.vib_mean
-                        OR coalesce(abs(g.vib_mean - r.vib_mean) <= 1e-6 * greatest(abs(g.vib_mean), abs(r.vib_mean)), false))
+                        OR coalesce(isfinite(g.vib_mean) AND isfinite(r.vib_mean) AND abs(g.vib_mean - r.vib_mean) <= 1e-6 * greatest(abs(g.vib_mean), abs(r.vib_mean)), false))
                 OR NOT (g.vib_std IS NOT DISTINCT FROM r.vib_std
-                        OR coalesce(abs(g.vib_std - r.vib_std) <= 1e-6 * greatest(abs(g.vib_std), abs(r.vib_std)), false))
+                        OR coalesce(isfinite(g.vib_std) AND isfinite(r.vib_std) AND abs(g.vib_std - r.vib_std) <= 1e-6 * greatest(abs(g.vib_std), abs(r.vib_std)), false))
               THEN 2
               WHEN g.alert_severity IS DISTINCT FROM r.sev THEN 3 ELSE 4 END AS rank
   FROM gold_alerts g LEFT JOIN r ON r.ws = make_timestamp(epoch_us(g."window".start)) AND r.device_id = g.device_id

@@ -301,13 +301,13 @@ WITH g AS (
   SELECT injected_anomaly AS label, temperature_c, vibration_mm_s,
          avg(temperature_c) OVER w AS tm, stddev_samp(temperature_c) OVER w AS ts,
          avg(vibration_mm_s) OVER w AS vm, stddev_samp(vibration_mm_s) OVER w AS vs
-  FROM silver_readings WHERE injected_anomaly IS NOT NULL
+  FROM silver_readings
   WINDOW w AS (PARTITION BY device_id, {_minute_sql()})),
 z AS (
   SELECT label,
          CASE WHEN ts IS NOT NULL AND ts <> 0 THEN (temperature_c - tm) / ts END AS tz,
          CASE WHEN vs IS NOT NULL AND vs <> 0 THEN (vibration_mm_s - vm) / vs END AS vz
-  FROM g),
+  FROM g WHERE label IS NOT NULL),
 s AS (
   SELECT label, greatest(CASE WHEN NOT isnan(tz) THEN abs(tz) END, CASE WHEN NOT isnan(vz) THEN abs(vz) END) AS score
   FROM z),
@@ -361,13 +361,13 @@ WITH g AS (
   SELECT injected_anomaly AS label, temperature_c, vibration_mm_s,
          avg(temperature_c) OVER w AS tm, stddev_samp(temperature_c) OVER w AS ts,
          avg(vibration_mm_s) OVER w AS vm, stddev_samp(vibration_mm_s) OVER w AS vs
-  FROM silver_readings WHERE injected_anomaly IS NOT NULL
+  FROM silver_readings
   WINDOW w AS (PARTITION BY device_id, {_minute_sql()})),
 z AS (
   SELECT label,
          CASE WHEN ts IS NOT NULL AND ts <> 0 THEN (temperature_c - tm) / ts END AS tz,
          CASE WHEN vs IS NOT NULL AND vs <> 0 THEN (vibration_mm_s - vm) / vs END AS vz
-  FROM g),
+  FROM g WHERE label IS NOT NULL),
 s AS (
   SELECT label, greatest(CASE WHEN NOT isnan(tz) THEN abs(tz) END, CASE WHEN NOT isnan(vz) THEN abs(vz) END) AS score
   FROM z),

@@ -44,7 +44,7 @@ def hourly_severity_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """One refresh of the fleet report: tiles, status lines and the last hour's timeline.
+    """One refresh of the fleet report: tiles, status lines and the alert timeline.
 
     An alert table that does not exist yet gives an empty report.
     """

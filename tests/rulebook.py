@@ -32,7 +32,7 @@ def json_object(text, allow_single_quotes=True):
         if candidate is None:
             continue
         try:
-            obj, _ = decoder.raw_decode(candidate.lstrip())
+            obj = decoder.decode(candidate)
         except ValueError:
             continue
         return obj if isinstance(obj, dict) else None
@@ -56,7 +56,7 @@ def parse_time(v):
         return None
     if isinstance(v, int):
         return dt.datetime.fromtimestamp(v, UTC)
-    if isinstance(v, str):
+    if isinstance(v, str) and re.match(r"\d{4}-\d{2}-\d{2}", v):
         try:
             t = dt.datetime.fromisoformat(v)
         except ValueError:

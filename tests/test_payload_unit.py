@@ -47,6 +47,16 @@ CASES = [
      {"event_time": dt.datetime(2026, 2, 3, 13, 51, 0, 27123, tzinfo=dt.timezone.utc)}),
     ('{"device_id": "a", "event_time": "2026-13-45T99:00:00", ' + MEAS + '}', "invalid_event_time", {}),
     ('{"device_id": "", "event_time": "2026-02-03T13:51:00Z", ' + MEAS + '}', None, {"device_id": ""}),
+    ("{" + OK + ", " + MEAS + "} junk", "malformed_json", {"device_id": None}),
+    ("{" + OK + ", " + MEAS + '}{"x": 1}', "malformed_json", {"temperature_c": None}),
+    ("{" + OK + ", " + MEAS + '} x}', "malformed_json", {}),
+    ("{" + OK + ", " + MEAS + ', "note": "} not the end {"}', None, {"temperature_c": 51.37}),
+    ("{" + OK + ", " + MEAS + ', "more": {"a": [{"b": 1}, {"c": 2}]}}\n', None, {"temperature_c": 51.37}),
+    ('{"device_id": true, "event_time": "2026-02-03T13:51:00Z", ' + MEAS + '}', "missing_device_id", {}),
+    ('{"device_id": {"a": 1}, "event_time": "2026-02-03T13:51:00Z", ' + MEAS + '}', "missing_device_id", {}),
+    ('{"device_id": "true", "event_time": "2026-02-03T13:51:00Z", ' + MEAS + '}', None, {"device_id": "true"}),
+    ('{"device_id": "a", "event_time": "12:34:56", ' + MEAS + '}', "invalid_event_time", {"event_time": None}),
+    ('{"device_id": "a", "event_time": "2026", ' + MEAS + '}', "invalid_event_time", {"event_time": None}),
 ]
 
 
