@@ -47,11 +47,15 @@ def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_messages_into_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze after an idempotent merge of the topic keyed by log position (written as a new table)."""
+    """Bronze after an idempotent merge of the topic keyed by log position.
+
+    Only the messages that bronze lacks are written, to a table of their own;
+    the result reads both, so a merge costs what it adds.
+    """
     out = new_work_dir(spark, "merge-bronze")
-    merged = topic.merge_into_bronze(load(spark, root, "sensor_messages"), load(spark, root, "bronze_readings"))
-    write_table(merged, f"{out}/bronze")
-    return read_table(spark, f"{out}/bronze")
+    bronze = load(spark, root, "bronze_readings")
+    write_table(topic.missing_from_bronze(load(spark, root, "sensor_messages"), bronze), f"{out}/added")
+    return bronze.unionByName(read_table(spark, f"{out}/added"))
 
 
 def repair_positions(spark: SparkSession, bronze: DataFrame, out: str) -> dict:
@@ -78,9 +82,13 @@ def dedup_bronze_positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refine_bronze_to_silver(spark: SparkSession, root: str, watermark: str = WATERMARK_DELAY) -> DataFrame:
-    """Stream bronze through parsing, validation and watermarked dedup into a new silver table."""
+    """Stream bronze through parsing, validation and watermarked dedup into a new silver table.
+
+    Rejected rows are kept in a dead-letter table beside silver.
+    """
     out = new_work_dir(spark, "refine")
     jobs.refine(spark, source_path(root, "bronze_readings"), f"{out}/silver", f"{out}/_checkpoints/silver",
+                dead_letter_path=f"{out}/dead_letters", dead_letter_checkpoint=f"{out}/_checkpoints/dead_letters",
                 watermark=watermark, available_now=True)
     return read_table(spark, f"{out}/silver")
 
@@ -247,7 +255,7 @@ def export_daily_partitions(spark: SparkSession, root: str, out: str | None = No
     """Silver written to one folder per UTC day; rerunning replaces only the days it holds."""
     out = out or new_work_dir(spark, "export-daily")
     silver = load(spark, root, "silver_readings").withColumn("day", utc_day("event_time"))
-    write_table(silver, out, mode="overwrite", partition_by=["day"], dynamic_overwrite=True)
+    write_table(silver.hint("rebalance", F.col("day")), out, mode="overwrite", partition_by=["day"], dynamic_overwrite=True)
     return read_table(spark, out, schema=silver.schema).select(*cleaning.READING_COLUMNS, "day")
 
 
@@ -322,14 +330,14 @@ def _replace_range(spark: SparkSession, new: DataFrame, path: str, time_col: str
         touched = new.select("hour").distinct()
         keep = read_table(spark, path).join(touched, "hour", "left_semi").where(~((t >= lo) & (t < hi)))
         merged = keep.checkpoint().unionByName(new)
-    write_table(merged, path, mode="overwrite", partition_by=["hour"], dynamic_overwrite=True)
+    write_table(merged.hint("rebalance", F.col("hour")), path, mode="overwrite", partition_by=["hour"],
+                dynamic_overwrite=True)
 
 
 def backfill_time_range(spark: SparkSession, root: str, start=None, end=None, z: float = DEFAULT_Z) -> DataFrame:
     """Backfill silver and gold from bronze for ``[start, end)``; by default every whole minute bronze holds.
 
-    Runs the backfill twice to show it is safe to rerun, and returns the gold
-    rows of the range.
+    Returns the gold rows of the range.
     """
     out = new_work_dir(spark, "backfill")
     bronze = load(spark, root, "bronze_readings")
@@ -340,8 +348,7 @@ def backfill_time_range(spark: SparkSession, root: str, start=None, end=None, z:
             return spark.createDataFrame([], GOLD_SCHEMA)
         start = F.timestamp_micros(F.lit(_minute_floor(row["lo"])))
         end = F.timestamp_micros(F.lit(_minute_floor(row["hi"]) + 60_000_000))
-    for _ in range(2):
-        backfill(spark, bronze, f"{out}/silver", f"{out}/gold", start, end, z)
+    backfill(spark, bronze, f"{out}/silver", f"{out}/gold", start, end, z)
     gold = read_table(spark, f"{out}/gold")
     return gold.where((F.col("window.start") >= start) & (F.col("window.start") < end)).select(*rules.GOLD_COLUMNS)
 

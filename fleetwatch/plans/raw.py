@@ -160,8 +160,12 @@ def roundtrip_encode_parse(spark: SparkSession, root: str) -> DataFrame:
                          F.explode(fields).alias("field"))
 
 
-def publish_readings_as_messages(spark: SparkSession, root: str, partitions: int = 6) -> DataFrame:
-    """Readings as keyed messages, one device per partition, in event-time order per device."""
+def publish_readings_as_messages(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Readings as keyed messages, one device per partition, in event-time order per device.
+
+    ``partitions`` defaults to the session's number of shuffle partitions.
+    """
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     messages = order_for_publish(encode_messages(load(spark, root, "silver_readings")), partitions)
     return messages.select("key", "value", "topic")
 

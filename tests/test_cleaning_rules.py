@@ -197,6 +197,27 @@ def test_split_stream_silver_and_rerun(spark, odd, bronze):
     assert dead.count() == sum(1 for r in bronze if ref.reason(r["raw_payload"]))
 
 
+def test_stream_keeps_the_earliest_of_conflicting_copies(spark):
+    import datetime as dt
+    import json
+
+    from fleetwatch.schemas import BRONZE_SCHEMA
+    from fleetwatch.sources.workspace import new_work_dir
+
+    # made-up readings: one device and time, two temperatures, the later copy stored first
+    def row(offset, temperature):
+        payload = json.dumps({"device_id": "d", "event_time": "2026-02-02T10:00:00+00:00", "temperature_c": temperature,
+                              "vibration_mm_s": 1.0, "pressure_psi": 30.0})
+        values = {"device_key": "d", "raw_payload": payload, "topic": "t", "partition": 0, "offset": offset,
+                  "kafka_timestamp": dt.datetime(2026, 2, 2, 10, 0, offset)}
+        return tuple(values[name] for name in BRONZE_SCHEMA.fieldNames())
+
+    root = new_work_dir(spark, "test-conflict")
+    rows = [row(offset, 20.0 + offset) for offset in (9, 5, 2, 7)]
+    spark.createDataFrame(rows, BRONZE_SCHEMA).coalesce(1).write.parquet(f"{root}/bronze_readings.parquet")
+    assert [r["temperature_c"] for r in layers.refine_bronze_to_silver(spark, root).collect()] == [22.0]
+
+
 def test_fused_detection_equals_two_hops(spark, odd):
     from fleetwatch.sources.tables import read_table
     from fleetwatch.sources.workspace import new_work_dir

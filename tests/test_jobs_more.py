@@ -114,8 +114,7 @@ def test_merge_twice_adds_nothing(spark, odd):
 
     messages = spark.read.parquet(f"{odd}/sensor_messages.parquet")
     once = layers.merge_messages_into_bronze(spark, odd)
-    twice = topic.merge_into_bronze(messages, once)
-    assert twice.count() == once.count()
+    assert topic.missing_from_bronze(messages, once).count() == 0
 
 
 def test_silver_history_dedup_is_idempotent(spark, odd):
@@ -132,6 +131,7 @@ def test_export_has_one_folder_per_day(spark, odd, tmp_path):
     days = {r["day"] for r in rows.select("day").distinct().collect()}
     folders = {p.name for p in (tmp_path / "export").iterdir() if p.name.startswith("day=")}
     assert folders == {f"day={d.isoformat()}" for d in days}
+    assert len(list((tmp_path / "export").glob("day=*/*.parquet"))) == len(days)
     silver = spark.read.parquet(f"{odd}/silver_readings.parquet")
     assert rows.drop("day").exceptAll(silver).count() == 0 and silver.exceptAll(rows.drop("day")).count() == 0
 
