@@ -15,8 +15,8 @@ from fleetwatch.operators.sequence import row_at_rank
 from fleetwatch.plans.common import load, source_path
 from fleetwatch.plans.raw import stats_differ
 from fleetwatch.schemas import GOLD_SCHEMA, SILVER_SCHEMA
+from fleetwatch.sources.ranges import read_ranges, replace_range
 from fleetwatch.sources.tables import (
-    path_exists,
     read_table,
     read_table_stream,
     run_bounded,
@@ -300,38 +300,17 @@ def backfill(spark: SparkSession, bronze: DataFrame, silver_path: str, gold_path
              z: float = DEFAULT_Z) -> None:
     """Recompute silver and gold from bronze for the whole minutes in ``[start, end)``.
 
-    Batch, no watermark.  Both tables are partitioned by hour (hours since
-    the epoch); the hours
-    the range touches are rewritten with dynamic partition overwrite, keeping
-    the rows of those hours that lie outside the range, so only the range is
-    replaced and a rerun gives identical rows.
+    Batch, no watermark.  Only the range is replaced, also where it now holds
+    no readings, and a rerun gives identical rows.  Read both tables with
+    ``sources.read_ranges``.
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    hour_us = 3_600_000_000
-
-    def hour_of(c):
-        # hours since the epoch: partition names that do not depend on the session time zone
-        return F.floor(F.unix_micros(c) / F.lit(hour_us)).cast("long")
-
-    valid = cleaning.valid_readings(bronze).where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
-    _replace_range(spark, cleaning.deduplicate(valid, watermark=None).withColumn("hour", hour_of("event_time")),
-                   silver_path, "event_time", lo, hi)
+    inside = (F.col("event_time") >= lo) & (F.col("event_time") < hi)
+    valid = cleaning.valid_readings(bronze).where(inside)
+    replace_range(cleaning.deduplicate(valid, watermark=None), silver_path, "event_time", lo, hi)
     # gold comes from the silver just written, so bronze is parsed once
-    silver = read_table(spark, silver_path).where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
-    gold = rules.detect(silver.drop("hour"), z=z, watermark=None)
-    _replace_range(spark, gold.withColumn("hour", hour_of("window.start")), gold_path, "window.start", lo, hi)
-
-
-def _replace_range(spark: SparkSession, new: DataFrame, path: str, time_col: str, lo, hi) -> None:
-    """Write ``new`` into the hour partitions it touches, keeping their rows outside ``[lo, hi)``."""
-    merged = new
-    if path_exists(spark, path):
-        t = F.col(time_col)
-        touched = new.select("hour").distinct()
-        keep = read_table(spark, path).join(touched, "hour", "left_semi").where(~((t >= lo) & (t < hi)))
-        merged = keep.checkpoint().unionByName(new)
-    write_table(merged.hint("rebalance", F.col("hour")), path, mode="overwrite", partition_by=["hour"],
-                dynamic_overwrite=True)
+    silver = read_ranges(spark, silver_path, SILVER_SCHEMA, "event_time").where(inside)
+    replace_range(rules.detect(silver, z=z, watermark=None), gold_path, "window.start", lo, hi)
 
 
 def backfill_time_range(spark: SparkSession, root: str, start=None, end=None, z: float = DEFAULT_Z) -> DataFrame:
@@ -349,8 +328,7 @@ def backfill_time_range(spark: SparkSession, root: str, start=None, end=None, z:
         start = F.timestamp_micros(F.lit(_minute_floor(row["lo"])))
         end = F.timestamp_micros(F.lit(_minute_floor(row["hi"]) + 60_000_000))
     backfill(spark, bronze, f"{out}/silver", f"{out}/gold", start, end, z)
-    gold = read_table(spark, f"{out}/gold")
-    return gold.where((F.col("window.start") >= start) & (F.col("window.start") < end)).select(*rules.GOLD_COLUMNS)
+    return read_ranges(spark, f"{out}/gold", GOLD_SCHEMA, "window.start")
 
 
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.

@@ -12,6 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.plans import layers, raw, readings, reports
+from fleetwatch.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
+from fleetwatch.sources.ranges import read_ranges
+from fleetwatch.sources.workspace import new_work_dir
 from tests import rulebook as ref
 from tests.compare import assert_same_rows
 
@@ -70,16 +73,37 @@ def test_backfill_whole_range_equals_batch_grading(spark, odd):
 
 
 def test_backfill_rerun_replaces_only_the_range(spark, odd):
-    from fleetwatch.sources.workspace import new_work_dir
-
     out = new_work_dir(spark, "test-backfill")
     bronze = spark.read.parquet(f"{odd}/bronze_readings.parquet")
     start, end = dt.datetime(2026, 2, 2, 2, 30), dt.datetime(2026, 2, 2, 4, 0)
     layers.backfill(spark, bronze, f"{out}/silver", f"{out}/gold", dt.datetime(2026, 2, 2), dt.datetime(2026, 2, 3))
-    first = spark.read.parquet(f"{out}/gold").drop("hour").collect()
+    first = read_ranges(spark, f"{out}/gold", GOLD_SCHEMA, "window.start").collect()
     layers.backfill(spark, bronze, f"{out}/silver", f"{out}/gold", start, end)
-    second = spark.read.parquet(f"{out}/gold").drop("hour").collect()
-    assert collections.Counter(map(repr, first)) == collections.Counter(map(repr, second))
+    second = read_ranges(spark, f"{out}/gold", GOLD_SCHEMA, "window.start").collect()
+    assert first and collections.Counter(map(repr, first)) == collections.Counter(map(repr, second))
+
+
+def test_backfill_forgets_readings_gone_from_bronze(spark):
+    def bronze(*times):  # made-up messages of one device
+        rows = [("d", json.dumps({"device_id": "d", "event_time": f"2026-02-02T{t}:00+00:00", "temperature_c": 40,
+                                  "vibration_mm_s": 1, "pressure_psi": 30, "injected_anomaly": False}),
+                 "t", 0, i, dt.datetime(2026, 2, 2, 12)) for i, t in enumerate(times)]
+        return spark.createDataFrame(rows, BRONZE_SCHEMA)
+
+    out = new_work_dir(spark, "test-backfill")
+    silver, gold = f"{out}/silver", f"{out}/gold"
+
+    def stored():
+        return [sorted(r[0].strftime("%H:%M") for r in read_ranges(spark, path, schema, time).select(time).collect())
+                for path, schema, time in ((silver, SILVER_SCHEMA, "event_time"), (gold, GOLD_SCHEMA, "window.start"))]
+
+    day = dt.datetime(2026, 2, 2), dt.datetime(2026, 2, 3)
+    layers.backfill(spark, bronze("01:10", "03:00", "03:40", "05:00"), silver, gold, *day)
+    assert stored() == [["01:10", "03:00", "03:40", "05:00"]] * 2
+    layers.backfill(spark, bronze("01:10"), silver, gold, dt.datetime(2026, 2, 2, 2), dt.datetime(2026, 2, 2, 3, 30))
+    assert stored() == [["01:10", "03:40", "05:00"]] * 2
+    layers.backfill(spark, bronze(), silver, gold, *day)
+    assert stored() == [[], []]
 
 
 def test_stream_restart_keys(spark, odd):
