@@ -52,6 +52,17 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def make_table(spark: SparkSession, path: str, schema, format: str = "parquet") -> None:
+    """Make an empty table unless there is one, so that a stream can read it before the first rows arrive.
+
+    For plain files a folder is enough; other formats need a first commit.
+    """
+    if format == "parquet":
+        make_dirs(spark, path)
+    else:
+        spark.createDataFrame([], schema).write.format(format).mode("ignore").save(path)
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema, format: str = "parquet") -> DataFrame:
     """Like :func:`read_table`, but a table that does not exist yet reads as empty with ``schema``.
 

@@ -315,6 +315,7 @@ def test_kafka_resume_offsets(spark):
     # made-up capture positions
     bronze = spark.createDataFrame([("t", 0, 5), ("t", 0, 9), ("t", 3, 0)], "topic string, partition int, offset bigint")
     assert json.loads(kafka_starting_offsets(bronze)) == {"t": {"0": 10, "3": 1}}
+    assert json.loads(kafka_starting_offsets(bronze, partitions=5)) == {"t": {"0": 10, "1": -2, "2": -2, "3": 1, "4": -2}}
 
 
 def test_export_rerun_replaces_only_its_days(spark, tmp_path):
