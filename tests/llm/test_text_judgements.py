@@ -66,6 +66,22 @@ def test_leaks_are_found_where_they_are(spark):
     assert 99 in {item for item, _ in found[70]}
 
 
+def test_items_with_missing_ends_as_whole_documents(spark):
+    rng = random.Random(16)
+    items = [(i, sentence(rng, 50, "q", 3000)) for i in range(40)]
+    rows = []
+    for i, text in items:  # 41 of 50 words have 37 of 46 shingles, 40 words too few
+        words = text.split()
+        rows += [(i, " ".join(words[:-1])), (100 + i, " ".join(words[1:])), (200 + i, " ".join(words[5:-4])),
+                 (300 + i, " ".join(words[:40]))]
+    found = {r["doc_id"]: [(x["item_id"], x["first_word"], round(x["similarity"], 6)) for x in r["leaks"]] for r in with_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"), ["doc_id"]).collect()}
+    for i in range(40):
+        assert found[i] == found[100 + i] == [(i, 0, round(45 / 46, 6))]
+        assert found[200 + i] == [(i, 0, round(37 / 46, 6))] and found[300 + i] == []
+
+
 def test_leaks_without_items_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", "kept")], "doc_id long, text string, leaks string")
     none = spark.createDataFrame([], "item_id long, text string")
