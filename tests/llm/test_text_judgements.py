@@ -205,6 +205,18 @@ def test_runs_that_recur_on_a_host_are_dropped_where_markup_says_nothing(spark):
     assert found == {**dict(enumerate(own)), 99: shared}
 
 
+def test_runs_that_recur_on_few_pages_of_a_large_host(spark):
+    rng = random.Random(12)
+    own = [sentence(rng, 15_000, "own", 10 ** 9) for _ in range(12)]
+    shared, twice = (" ".join(f"{stem}{i}" for i in range(12)) for stem in ("s", "t"))
+    pages = [(i, f"http://h.org/{i}", f"<div>{own[i]}</div>" + f"<div>{shared}</div>" * (i % 4 == 0) + f"<p>{twice}" * (i % 6 == 1))
+             for i in range(12)]
+    pages += [(20, "http://h.org/20", "<p>few words"), (21, "http://other.org/", f"<p>{shared}")]
+    found = {r["page_id"]: r["text"] for r in main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: own[i] + f"\n{twice}" * (i % 6 == 1) for i in range(12)}, 20: "few words", 21: shared}
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(11)
     common = sentence(rng, 12, "c", 10 ** 6).split()
