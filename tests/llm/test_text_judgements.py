@@ -4,6 +4,7 @@ import random
 import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.benchmark_leaks import with_leaks
@@ -234,8 +235,28 @@ def test_repeated_words_equal_brute_force():
         assert (flags == expected).all()
 
 
+@pytest.mark.parametrize("html, article, loose", [
+    ("<head><meta charset=x><title>T</title><body><p>Text", [], ["Text"]),
+    ("<head><title>T</title><article>Text</article>", ["Text"], []),
+    ("<article>One <svg/>two <svg><path/><g>no</g></svg>three</article>", ["One two three"], []),
+    ("<article>One <svg><path/><p>two</article>", ["One", "two"], []),
+    ("<article>One <select><option>no</article><p>two", ["One"], ["two"]),
+    ('<article><p class="ad">Buy<p>One<p class="ad">Buy<div>Two</div></article>', ["One", "Two"], []),
+    ('<article><div><div class="ad">Buy<div>now</div></div><p>One</div></article>', ["One"], []),
+    ('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul>Two</article>', ["One", "Two"], []),
+    ('<article><section><div class="ad">Buy</section>One <span class="ad">Buy <span>now</span></span>Two</article>', ["One", "Two"], []),
+    ('<table><tr><td class="ad">Buy<div>now<td>One<tr class="ad"><td>Buy<tr><td>Two</table>', [], ["One", "Two"]),
+    ('<div><article>One</div><p>Two</article></div>', ["One", "Two"], []),
+    ('<article><div><object><p>no</div>One<div class="ad"><b><div>Buy</b></div>now</div>Two</article>', ["One", "Two"], []),
+    ('<nav>Menu</div></p>more</nav><div>One</div>', [], ["One"]),
+])
+def test_left_out_end_tags_lose_no_text(html, article, loose):
+    assert parts_of_page(html) == (article, loose)
+
+
 def test_unclosed_markup_takes_little_time():
     start = time.monotonic()
+    parts_of_page("<p><object>" + "<div>" * 100_000 + "</i><p>" * 50_000)
     parts_of_page("<p title='" * 20_001)
     parts_of_page("<" * 200_000)
     assert time.monotonic() - start < 20
