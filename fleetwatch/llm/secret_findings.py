@@ -1,7 +1,7 @@
 """Find credentials in text, and tell them from strings that only look like them.
 
-A pattern collects candidates: long unbroken strings with a digit, or assigned
-as a value.  Most are identifiers, checksums or placeholders.  A random forest
+Patterns collect candidates: long unbroken strings with a digit, and assigned
+values of any length and characters.  Most are identifiers, checksums or placeholders.  A random forest
 trained on labelled findings removes them by the candidate's length, its
 character transitions, how much of it is made of words, its path and the words
 around it.
@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.arrow_columns import with_columns_from_text
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=.\-]{16,}")
-_ASSIGNED = re.compile(rb"[=:]\s*[\"']?$")
+#: An assigned value: all between quotes, or up to white space or the next quoted string.
+VALUE = re.compile(rb"""[=:]>?[ \t]*(?:"((?:[^"\\\r\n]|\\.)+)"|'((?:[^'\\\r\n]|\\.)+)'|((?:[^\s"']|(?<=\w)["'](?=\w))+))""")
+#: A value assigned inside another one, as in addresses and connection strings.
+INNER_VALUE = re.compile(rb"""[=:]>?[ \t]*["']?([^\s"'=:&;,]+)""")
+_ASSIGNED = re.compile(rb"[=:]>?\s*[\"']?$")
 _WORD = re.compile(r"[a-z]+")
 #: Bytes before and after a candidate that are read for its neighbouring words.
 AROUND = 40
@@ -49,7 +53,7 @@ def _coverage(value: str, words: frozenset) -> float:
 def features_of(value: str, before: str, after: str, path: str, words: frozenset) -> list[float]:
     """Numbers that describe one candidate."""
     kinds = [_kind(c) for c in value]
-    pairs = len(value) - 1
+    pairs = max(1, len(value) - 1)
     counts = [value.count(c) for c in set(value)]
     entropy = -sum(n / len(value) * log(n / len(value), 2) for n in counts)
     vowels = sum(c in "aeiouAEIOU" for c in value)
@@ -58,20 +62,35 @@ def features_of(value: str, before: str, after: str, path: str, words: frozenset
     return [float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:])) / pairs,
             sum(a == b for a, b in zip(value, value[1:])) / pairs, entropy, vowels / len(value),
             *(kinds.count(k) / len(value) for k in range(4)), _coverage(value, words), float(hexadecimal), value.count("-") / 1.0,
-            float(bool(re.search(r"[=:]\s*[\"']?$", before))), *(float(w in near) for w in NEAR), *(float(p in path) for p in PATHS)]
+            float(bool(re.search(r"[=:]>?\s*[\"']?$", before))), *(float(w in near) for w in NEAR), *(float(p in path) for p in PATHS)]
+
+
+def _places(text: bytes) -> list[tuple[int, int]]:
+    """First byte and end of each candidate; of those that begin together, the longest."""
+    ends = {}
+    for match in CANDIDATE.finditer(text):
+        start = match.start()
+        if any(48 <= c <= 57 for c in match[0]) or _ASSIGNED.search(text[max(0, start - AROUND):start]):
+            ends[start] = match.end()
+    for pattern in (VALUE, INNER_VALUE):
+        for match in pattern.finditer(text):
+            start, end = match.span(match.lastindex)
+            if match.lastindex == 3 or pattern is INNER_VALUE:
+                end = start + len(text[start:end].rstrip(b",;"))
+            if end > start:
+                ends[start] = max(end, ends.get(start, 0))
+    return sorted(ends.items())
 
 
 def _candidates(words: frozenset) -> Callable[[], Callable[[list], list]]:
     def worker():
         def find(text: bytes | None) -> list:
             found = []
-            for match in CANDIDATE.finditer(text or b""):
-                value, start = match[0], match.start()
-                before = text[max(0, start - AROUND):start]
-                if any(48 <= c <= 57 for c in value) or _ASSIGNED.search(before):
-                    parts = [x.decode("utf-8", "ignore") for x in (value, before, text[match.end():match.end() + AROUND])]
-                    found.append({"first_byte": start, "n_bytes": len(value), "value": parts[0], "before": parts[1],
-                                  "after": parts[2]})
+            for start, end in _places(text or b""):
+                parts = [x.decode("utf-8", "ignore") for x in (
+                    text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND])]
+                found.append({"first_byte": start, "n_bytes": end - start, "value": parts[0], "before": parts[1],
+                              "after": parts[2]})
             return found
 
         return lambda texts: [[find(t) for t in texts]]
@@ -123,7 +142,8 @@ def found_secrets(docs: DataFrame, model: Model, words: frozenset, least: float
     Returns ``doc_id``, ``path``, ``first_byte``, ``n_bytes`` (the place in the
     UTF-8 text; the value itself is not repeated) and ``score``, of at least
     ``least``.  NULL and empty texts hold nothing, a NULL path says nothing.
-    Repeated rows give repeated findings.
+    Repeated rows give repeated findings.  A value and a part of it can both
+    be findings.
     """
     rows = _described(docs.select("doc_id", "path", "text"), words).withColumn("features", array_to_vector("numbers"))
     scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])

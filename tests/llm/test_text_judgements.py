@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.benchmark_leaks import with_leaks
 from fleetwatch.llm.language_tags import forward_backward, train_languages, with_language
 from fleetwatch.llm.page_text import main_text, parts_of_page, repeated_words
-from fleetwatch.llm.secret_findings import dictionary, found_secrets, train_findings
+from fleetwatch.llm.secret_findings import _places, dictionary, found_secrets, train_findings
 from fleetwatch.llm.toxicity import train_toxicity, with_toxicity
 from fleetwatch.llm.url_rules import judged_urls
 
@@ -179,6 +179,29 @@ def test_secrets_among_lookalikes(spark):
     assert found == {(i, at) for i, _, _, at, real in docs if real}
 
 
+def test_short_passwords_with_any_characters(spark):
+    rng = random.Random(19)
+    rows = []
+    for i in range(400):  # made-up passwords of 8 to 15 characters, and words
+        real = i % 2
+        value = "".join(rng.choices("abcXYZ0189!@#$%^&*", k=rng.randrange(8, 16))) if real else rng.choice(["harbour", "mountains"])
+        head = f"{sentence(rng, 9)} {'password' if real else 'title'}{' = ' if i % 3 else ': '}"
+        quote = '"' * (i % 5 > 1)
+        rows.append((i, "p", f"{head}{quote}{value}{quote} {sentence(rng, 5)}", len(head + quote), real, len(value)))
+    frame = spark.createDataFrame(rows, "doc_id long, path string, text string, first_byte long, real int, size int")
+    model = train_findings(frame.where("doc_id < 300"), frozenset(["harbour", "mountains"]), trees=10)
+    found = {(r["doc_id"], r["first_byte"], r["n_bytes"]) for r in found_secrets(
+        frame.where("doc_id >= 300"), model, frozenset(["harbour", "mountains"])).collect()}
+    assert {(i, at, size) for i, _, _, at, real, size in rows if real and i >= 300} <= found
+    assert not {i for i, *_ in found} & {i for i, _, _, _, real, _ in rows if not real}
+
+
+def test_values_are_taken_whole():
+    text = b"""{"a":1,"b":"x y!z"} u=https://h/?q=1&pw=a!b c: it's, d => 'k#'"""  # made up
+    values = {text[a:b] for a, b in _places(text)}
+    assert {b"1", b"x y!z", b"https://h/?q=1&pw=a!b", b"a!b", b"it's", b"k#"} <= values
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-menu"><header>Site</header><nav><ul><li>Menu</ul></nav>
 <script>var a="</p>";</script><div class="cookie-notice">We use <b>cookies</b></div><article><header><h1>Fish &amp; chips</h1></header>
 <p>A  long\n<b>re</b>ad&nbsp;here<br>now<p>Second <!-- not this --> one</p><aside>Sidebar</aside><div id="ad-1"><div>Buy</div> now</div>
