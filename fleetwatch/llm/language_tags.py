@@ -23,6 +23,16 @@ FEATURES = 2 ** 16
 #: Words in one run of forward-backward, and words a task remembers before it starts afresh.
 RUN_WORDS, HELD_WORDS = 400_000, 600_000
 UNDETERMINED = "und"
+#: Letters of a word that its features cover.
+WORD_LETTERS = 16
+
+
+def words_and_pieces(text: bytes | None) -> list[str]:
+    """Lower-case words; longer ones, as in scripts without spaces, are cut into pieces of WORD_LETTERS letters."""
+    words = (text or b"").decode("utf-8", "replace").lower().split()
+    if max(map(len, words), default=0) <= WORD_LETTERS:
+        return words
+    return [w[i:i + WORD_LETTERS] for w in words for i in range(0, len(w), WORD_LETTERS)]
 
 
 def word_features(words: list[str]) -> np.ndarray:
@@ -118,7 +128,7 @@ class LanguageModel:
         tag = self.tagger()
 
         def run(texts: list) -> list:
-            words = [(t or b"").decode("utf-8", "replace").split() for t in texts]
+            words = [words_and_pieces(t) for t in texts]
             found, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
             lettered = [any(map(str.isalpha, "".join(w))) for w in words]
             order = sorted((i for i, good in enumerate(lettered) if good and self.languages), key=lambda i: -len(words[i]))
@@ -195,7 +205,7 @@ def train_languages(docs: DataFrame, per_language: int = 1_500, span: int = 12,
         for part in batches:
             spans = []
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                words = [w for w in (text or b"").decode("utf-8", "replace").split() if any(map(str.isalpha, w))]
+                words = [w for w in words_and_pieces(text) if any(map(str.isalpha, w))]
                 at = crc32(str(doc_id).encode()) % max(1, len(words) - span + 1)
                 spans.append(words[at:at + span])
             yield pa.RecordBatch.from_arrays([part.column(2), pa.array(spans, pa.list_(pa.string()))], ["lang", "words"])
@@ -214,7 +224,8 @@ def with_language(docs: DataFrame, model: LanguageModel, keep: list[str]) -> Dat
     """The ``keep`` columns of ``docs``, ``lang_pred`` and ``score``.
 
     The prediction is the language with the highest mean probability over all
-    words of the text; that mean is the score.  A text that is NULL or has no
+    words of the text; that mean is the score.  Each piece of a long word
+    counts as a word.  A text that is NULL or has no
     letter is ``und`` with score 0.
     """
     return with_columns_from_text(docs, keep, "lang_pred string, score double", model.labeller)

@@ -158,6 +158,20 @@ def test_languages_on_held_out_and_mixed_text(spark):
     assert (switched == np.repeat([0, 2], 15)).mean() > 0.9
 
 
+def test_language_of_text_without_spaces(spark):
+    rng = random.Random(18)
+    syllables = {"xx": ["ka", "ro", "mi", "ta"], "yy": ["schu", "bre", "flo", "gru"]}
+
+    def word(lang, n):
+        return "".join(rng.choices(syllables[lang], k=n))
+
+    rows = [(i, " ".join(word(lang, 3) for _ in range(20)), lang) for i, lang in enumerate(["xx", "yy"] * 60)]
+    model = train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), steps=60)
+    long = [(i, word("yy", 3) + word("xx", 200) + word("yy", 3)) for i in range(5)]
+    found = with_language(spark.createDataFrame(long, "doc_id long, text string"), model, ["doc_id"]).collect()
+    assert [r["lang_pred"] for r in found] == ["xx"] * 5
+
+
 def test_languages_without_examples(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert with_language(docs, train_languages(docs), ["doc_id"]).collect() == [(1, "und", 0.0)]
