@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.benchmark_leaks import with_leaks
 from fleetwatch.llm.interleaving import interleaved
 from fleetwatch.llm.language_tags import train_languages, with_language
+from fleetwatch.llm.minhash_groups import near_duplicates
 from fleetwatch.llm.mixing import mixed, word_count
 from fleetwatch.llm.page_text import main_text
 from fleetwatch.llm.shingle_join import similar_documents
@@ -86,3 +87,8 @@ def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each page."""
     return main_text(load(spark, root, "pages"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 80 % of their four-word shingles, with the one of each group to keep."""
+    return near_duplicates(load(spark, root, "documents"), width=4, percent=80)

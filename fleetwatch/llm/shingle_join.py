@@ -20,17 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.components import components
-from fleetwatch.llm.hashing import WordHashes, mix, runs_of_words, words_of
+from fleetwatch.llm.hashing import WordHashes, mix
+from fleetwatch.llm.set_links import grouped, links_in_clusters, node_of, set_of, sets_of_nodes, unsettled_clusters, verified
 from fleetwatch.llm.storage import saved
 
 #: Ratio between the largest and the smallest set size of a band.
 BAND = 1.25
 #: Rows in one output batch of the Python stages.
 BATCH = 100_000
-#: Sets, and shingles of sets, in one tile of a crowded cluster.
-TILE_SETS, TILE_SHINGLES = 1_000, 1_000_000
-#: Shingles whose owners are compared in one matrix product.
-COLUMNS = 2_048
 
 
 @lru_cache(None)
@@ -93,22 +90,13 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def _set_of(text: bytes | None, width: int, hashes: WordHashes) -> np.ndarray:
-    return np.unique(runs_of_words(hashes.of(words_of(text)), width))
-
-
-def _node(shingles: np.ndarray) -> int:
-    """One 64-bit name for a shingle set."""
-    return int(np.bitwise_xor.reduce(mix(shingles + np.uint64(0x9E3779B97F4A7C15)))) if len(shingles) else 0
-
-
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``node`` (the set's 64-bit name, NULL for an empty set) of each document."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [_set_of(t, width, hashes) for t in batch.column(1).to_pylist()]
-            nodes = np.array([_node(s) for s in sets], np.uint64).view(np.int64)
+            sets = [set_of(t, width, hashes) for t in batch.column(1).to_pylist()]
+            nodes = np.array([node_of(s) for s in sets], np.uint64).view(np.int64)
             sizes = np.array([len(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0)], ["doc_id", "n_shingles", "node"])
@@ -118,19 +106,19 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _keyed_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(route, key, node, leader): a row for each block key of each distinct set.
+    """(key, node, leader): a row for each block key of each distinct set.
 
-    Within a batch one node leads each key; only leaders travel to the key's
-    partition, the others are dealt out evenly.  A key shared by a large part
-    of the corpus so costs its partition one row per batch.
+    Within a batch one node leads each key; its ``leader`` is NULL.  Only
+    leaders need to travel to the key's partition.  A key shared by a large
+    part of the corpus so costs its partition one row per batch.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             found = {}
             for text in batch.column(0).to_pylist():
-                shingles = _set_of(text, width, hashes)
-                node = _node(shingles)
+                shingles = set_of(text, width, hashes)
+                node = node_of(shingles)
                 if len(shingles) and node not in found:
                     found[node] = block_keys(shingles, percent)
             if not found:
@@ -141,22 +129,22 @@ def _keyed_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
             key, node = key[order], node[order]
             first = np.concatenate(([True], key[1:] != key[:-1])) if len(key) else np.zeros(0, bool)
             leader = node[first][np.cumsum(first) - 1]
-            route = np.where(node == leader, key, mix(key ^ node.view(np.uint64))).view(np.int64)
             for i in range(0, len(key), BATCH):
+                part = slice(i, i + BATCH)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[i:i + BATCH]) for x in (route, key.view(np.int64), node, leader)],
-                    ["route", "key", "node", "leader"])
+                    [pa.array(key[part].view(np.int64)), pa.array(node[part]),
+                     pa.array(leader[part], mask=leader[part] == node[part])], ["key", "node", "leader"])
 
-    return docs.select(F.col("text").cast("binary")).mapInArrow(rows, "route long, key long, node long, leader long")
+    return docs.select(F.col("text").cast("binary")).mapInArrow(rows, "key long, node long, leader long")
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by key: each node that shares a key, with the first node of the key."""
     last_key, last_pivot = None, None
     for batch in batches:
-        key, node, leader = (batch.column(i).to_numpy() for i in range(3))
-        led = node != leader
-        out = [np.stack([key[led], node[led], leader[led]])]
+        key, node = (batch.column(i).to_numpy() for i in range(2))
+        led = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
+        out = [np.stack([key[led], node[led], batch.column(2).drop_null().to_numpy()])]
         key, node = key[~led], node[~led]
         if len(key):
             first = np.concatenate(([key[0] != last_key], key[1:] != key[:-1]))
@@ -169,90 +157,6 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["key", "node", "pivot"])
 
 
-def _sets_of_nodes(docs: DataFrame, named: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, shingles) of the wanted nodes, from one document of each."""
-    ids = named.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct()
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [_set_of(t, width, hashes) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array([_node(s) for s in sets], np.uint64).view(np.int64)),
-                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
-
-    texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi").select(F.col("text").cast("binary"))
-    return texts.mapInArrow(rows, "node long, shingles array<long>").dropDuplicates(["node"])
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose exact sets are similar enough."""
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    either = F.size("of_a") + F.size("of_b") - both
-    return pairs.join(one, "a").join(two, "b").where(100 * both >= percent * either).select("a", "b")
-
-
-def _links_within(percent: int):
-    """A function that compares all sets of one group and links each to the first of its component there."""
-    def compare(group: pa.Table) -> pa.Table:
-        nodes = group.column("node").to_numpy()
-        lists = group.column("shingles").combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        owner = np.repeat(np.arange(len(nodes)), sizes)
-        _, token, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        numbers = np.cumsum(counts > 1) - 1
-        shared = counts[token] > 1
-        owner, token = owner[shared], numbers[token[shared]]
-        order = np.argsort(token, kind="stable")
-        owner, token = owner[order], token[order]
-        both = np.zeros((len(nodes), len(nodes)), np.float32)
-        for low in range(0, numbers[-1] + 1, COLUMNS):
-            part = slice(*np.searchsorted(token, (low, low + COLUMNS)))
-            held = np.zeros((len(nodes), COLUMNS), np.float32)
-            held[owner[part], token[part] - low] = 1
-            both += held @ held.T
-        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-        np.fill_diagonal(linked, True)
-        label = np.arange(len(nodes))
-        while True:
-            lower = np.where(linked, label[None, :], len(nodes)).min(axis=1)
-            if (lower == label).all():
-                break
-            label = lower
-        found = label != np.arange(len(nodes))
-        return pa.table({"a": nodes[found], "b": nodes[label[found]]})
-
-    return compare
-
-
-def _links_in_unsettled_blocks(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among the nodes of every block that still spans several components.
-
-    Blocks with nodes in common form a cluster, so nodes that share several
-    blocks are compared once.  A crowded cluster is dealt into tiles, and
-    every two tiles meet in a group of bounded size: a set is copied once for
-    each tile, never once for each other set.
-    """
-    members = shared.select("key", "node").union(shared.select("key", "pivot")).distinct()
-    root = F.coalesce("root", "node")
-    blocks = members.join(roots, "node", "left").groupBy("key").agg(
-        F.min(root).alias("low"), F.max(root).alias("high"), F.count(F.lit(1)).alias("n"), F.min("node").alias("first"))
-    near = saved(members.join(blocks.where("low < high and n > 2").select("key", "first"), "key").select(
-        F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "unsettled-blocks")
-    clusters = components(near)
-    clusters = clusters.union(clusters.select("root", "root").distinct())
-    sized = clusters.join(sets.select("node", "size"), "node")
-    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("size") / TILE_SHINGLES))
-    dealt = clusters.join(sized.groupBy("root").agg(tiles.alias("tiles")), "root").select(
-        "root", "node", F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other"))
-    met = dealt.select("root", "node", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"))
-    return met.join(sets.select("node", "shingles"), "node").groupBy("root", "one", "two").applyInArrow(
-        _links_within(percent), "a long, b long")
-
-
 def similar_sets(docs: DataFrame, named: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, root) for every shingle set with a similar one; ``root`` names its component.
 
@@ -261,15 +165,15 @@ def similar_sets(docs: DataFrame, named: DataFrame, width: int, percent: int) ->
     the others, all nodes are compared.  The cost of that grows with the size of
     clusters of texts that are alike, but not alike enough.
     """
-    keyed = _keyed_nodes(docs, width, percent).repartition("route").select("key", "node", "leader")
-    shared = saved(keyed.sortWithinPartitions("key", "node").mapInArrow(
+    at = F.when(F.col("leader").isNull(), F.col("key")).otherwise(F.xxhash64("key", "node"))
+    shared = saved(_keyed_nodes(docs, width, percent).repartition(at).sortWithinPartitions("key", "node").mapInArrow(
         _shared_keys, "key long, node long, pivot long"), "shared-blocks")
     wanted = shared.select("node").union(shared.select("pivot")).distinct()
-    sets = saved(_sets_of_nodes(docs, named, wanted, width).withColumn("size", F.size("shingles")), "shingle-sets")
-    links = saved(_verified(shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, percent),
+    sets = sets_of_nodes(docs, named, wanted, width)
+    links = saved(verified(shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, percent),
                   "similar-sets")
-    roots = components(links)
-    more = saved(_links_in_unsettled_blocks(shared, roots, sets, percent), "similar-sets")
+    clusters = unsettled_clusters(shared, components(links))
+    more = saved(links_in_clusters(clusters, sets, percent), "similar-sets")
     return components(links.union(more))
 
 
@@ -288,7 +192,4 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named = saved(shingle_sets(docs, width), "document-sets")
     roots = similar_sets(docs, named, width, percent)
-    grouped = named.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    return grouped.join(lowest, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
+    return grouped(named, roots)

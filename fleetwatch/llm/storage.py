@@ -1,11 +1,16 @@
 """Intermediate tables on the storage that driver and executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch.sources.workspace import new_work_dir
 
+#: Spark's setting that deletes a query's shuffle files when the query ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh shared folder for one run of ``job``.
@@ -19,9 +24,21 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return new_work_dir(spark, job)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Free the disk of each query's shuffles as soon as the query ends, not when the driver next collects garbage."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet and read back: later reads repeat no work, whatever executors are lost."""
     spark = df.sparkSession
     path = work_dir(spark, job)
-    df.write.parquet(path)
+    with shuffles_freed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

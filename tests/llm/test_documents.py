@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatch.llm.components import components
 from fleetwatch.llm.interleaving import interleaved
+from fleetwatch.llm.minhash_groups import least_equal, near_duplicates
 from fleetwatch.llm.mixing import mixed, word_count
 from fleetwatch.llm.shingle_join import similar_documents
 from fleetwatch.llm.term_fingerprints import fingerprints_with_edits
@@ -65,6 +67,38 @@ def test_similar_documents_equal_brute_force(spark, width, percent):
     assert found == brute_force_components(rows, width, percent)
 
 
+@pytest.mark.parametrize("width, percent", [(4, 80), (5, 70)])
+def test_near_duplicates_equal_brute_force(spark, width, percent):
+    rng = random.Random(percent)
+    texts = [words(rng, rng.choice([5, 8, 13, 30, 60, 150])) for _ in range(60)]
+    texts += copies_with_edits(rng, texts, 150)
+    texts += [[*texts[0][:k], f"new{k}", *texts[0][k:]] for k in range(len(texts[0]))] * 2
+    rows = list(enumerate([*ODD_TEXTS, *map(" ".join, texts), " ".join(texts[0]).upper(), "long " * 30_000]))
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("node", F.lit("own")).repartition(5)
+    found = near_duplicates(docs, width, percent).collect()
+    assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == brute_force_components(
+        rows, width, percent)
+    assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    rows = [(None, "a b c d e f"), (None, None), (3, "a b c d e f"), (3, "a b c d e f"), (5, "")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["component_id"], r["kept"]) for r in found) == {
+        (None, 3, False): 1, (None, None, True): 1, (3, 3, True): 2, (5, 5, True): 1}
+    assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_posterior_keeps_pairs_at_the_threshold():
+    """The chance of each verdict follows from the binomial distribution of equal hashes."""
+    rng = random.Random(8)
+    for n, least in zip((32, 64, 96, 128), least_equal(80, 1e-3)):
+        draws = [sum(rng.random() < 0.8 for _ in range(n)) for _ in range(4000)]
+        assert sum(d < least for d in draws) <= 20
+        assert sum(sum(rng.random() < 0.3 for _ in range(n)) >= least for _ in range(400)) <= 20
+
+
 def test_one_large_group_of_copies_and_repeated_rows(spark):
     rng = random.Random(3)
     base = words(rng, 80, of=5000)
