@@ -1,5 +1,7 @@
 """Complete text-preparation jobs over a folder of tables, each ``(spark, root) -> DataFrame``."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from fleetwatch.llm.mixing import mixed, word_count
 from fleetwatch.llm.page_text import main_text
 from fleetwatch.llm.shingle_join import similar_documents
 from fleetwatch.llm.term_fingerprints import fingerprints_with_edits
+from fleetwatch.llm.token_alignment import alignment
 from fleetwatch.llm.toxicity import train_on_labels, with_toxicity
 from fleetwatch.llm.url_rules import judged_urls
 from fleetwatch.plans.common import load
@@ -92,3 +95,14 @@ def extract_page_text(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles, with the one of each group to keep."""
     return near_duplicates(load(spark, root, "documents"), width=4, percent=80)
+
+
+def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model cover each document.
+
+    ``tokenizers`` is the folder with both files on every machine, by default
+    the one that the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment(load(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                     os.path.join(folder, "piece_bpe_32k.model"))
