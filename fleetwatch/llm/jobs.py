@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.benchmark_leaks import with_leaks
+from fleetwatch.llm.hard_negatives import hard_negatives
 from fleetwatch.llm.interleaving import interleaved
 from fleetwatch.llm.language_tags import train_languages, with_language
 from fleetwatch.llm.minhash_groups import near_duplicates
@@ -106,3 +107,10 @@ def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = No
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     return alignment(load(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                      os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for one anchor in 50 embeddings; one label in seven is shifted, as noisy labels would be."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = load(spark, root, "embeddings").select("vec_id", noisy.alias("label"), "embedding")
+    return hard_negatives(vectors, anchor=F.col("vec_id") % 50 == 0)
