@@ -16,18 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.components import components
 from fleetwatch.llm.hashing import WordHashes, mix
-from fleetwatch.llm.set_links import (
-    grouped,
-    links_in_clusters,
-    met_in_tiles,
-    node_of,
-    set_of,
-    sets_of_nodes,
-    unsettled_clusters,
-    verified,
-)
+from fleetwatch.llm.set_links import grouped, linked_sets, node_of, set_of
 from fleetwatch.llm.storage import saved
 
 #: Minimal hashes joined to one band.
@@ -61,15 +51,23 @@ def least_equal(percent: int, miss: float) -> list[int]:
     return out
 
 
-def surviving(one: np.ndarray, other: np.ndarray, least: list[int]) -> np.ndarray:
-    """Positions of the signature pairs that no batch of hashes rules out."""
-    alive, equal = np.arange(len(one)), np.zeros(len(one), np.int64)
-    for start, needed in zip(range(0, SIGNATURE, STEP), least):
-        part = slice(start, start + STEP)
-        equal = equal + (one[alive, part] == other[alive, part]).sum(axis=1)
-        kept = equal >= needed
-        alive, equal = alive[kept], equal[kept]
-    return alive
+class Signatures:
+    """Rules out pairs by batches of equal and unequal hashes."""
+
+    def __init__(self, percent: int, miss: float):
+        self.least = least_equal(percent, miss)
+
+    def read(self, column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SIGNATURE)
+
+    def likely(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        alive, equal = np.arange(len(one)), np.zeros(len(one), np.int64)
+        for start, needed in zip(range(0, SIGNATURE, STEP), self.least):
+            part = slice(start, start + STEP)
+            equal = equal + (one[alive, part] == other[alive, part]).sum(axis=1)
+            kept = equal >= needed
+            alive, equal = alive[kept], equal[kept]
+        return alive
 
 
 class MinHashes:
@@ -88,12 +86,8 @@ class MinHashes:
         return found
 
 
-def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-
-
 def signed(docs: DataFrame, width: int, bands: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (the set's name), ``signature`` and ``bands`` of each document.
+    """``doc_id``, ``n_shingles``, ``node`` (the set's name), ``mark`` (its signature) and ``bands`` of each document.
 
     A set that occurs again within a batch has no second signature, so a text
     copied very often puts few rows into the later shuffles.
@@ -122,10 +116,10 @@ def signed(docs: DataFrame, width: int, bands: int) -> DataFrame:
                 [batch.column(0), pa.array(sizes, pa.int64()),
                  pa.array(np.array(nodes, np.uint64).view(np.int64), mask=np.array(sizes) == 0),
                  pa.array(marks, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "signature", "bands"])
+                ["doc_id", "n_shingles", "node", "mark", "bands"])
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        rows, "doc_id long, n_shingles long, node long, signature binary, bands array<long>")
+        rows, "doc_id long, n_shingles long, node long, mark binary, bands array<long>")
 
 
 def shared_bands(sets: DataFrame) -> DataFrame:
@@ -136,51 +130,6 @@ def shared_bands(sets: DataFrame) -> DataFrame:
     return saved(keyed.join(crowded, "key").where("node <> pivot").select("key", "node", "pivot").distinct(), "shared-bands")
 
 
-def likely_pairs(pairs: DataFrame, marks: DataFrame, percent: int, miss: float) -> DataFrame:
-    """The pairs (a, b) whose similarity may reach the threshold, judged by their signatures."""
-    least = least_equal(percent, miss)
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = pa.array(surviving(_signatures(batch.column(2)), _signatures(batch.column(3)), least))
-            yield pa.RecordBatch.from_arrays([batch.column(i).take(kept) for i in range(2)], ["a", "b"])
-
-    one = marks.select(F.col("node").alias("a"), F.col("signature").alias("of_a"))
-    two = marks.select(F.col("node").alias("b"), F.col("signature").alias("of_b"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b").mapInArrow(rows, "a long, b long")
-
-
-def _likely_within(percent: int, miss: float):
-    """A function that finds the sets of one group with a likely partner outside their own component."""
-    least = least_equal(percent, miss)
-
-    def compare(group: pa.Table) -> pa.Table:
-        component = group.column("component").to_numpy()
-        marks = _signatures(group.column("signature"))
-        found = np.zeros(len(marks), bool)
-        for i in range(len(marks) - 1):
-            others = i + 1 + np.flatnonzero(component[i + 1:] != component[i])
-            near = others[surviving(np.broadcast_to(marks[i], (len(others), SIGNATURE)), marks[others], least)]
-            found[near] = True
-            found[i] |= len(near) > 0
-        return pa.table({"node": group.column("node").filter(pa.array(found))})
-
-    return compare
-
-
-def _rest_of_crowded_bands(docs: DataFrame, sets: DataFrame, shared: DataFrame, roots: DataFrame, marks: DataFrame,
-                           width: int, percent: int, miss: float) -> DataFrame:
-    """Links in bands whose sets are not yet in one component: there, every two sets are compared.
-
-    Signatures first tell which sets have a likely partner at all.
-    """
-    clusters = saved(unsettled_clusters(shared, roots), "unsettled-clusters")
-    held = marks.join(roots, "node", "left").select("node", "signature", F.coalesce("root", "node").alias("component"))
-    likely = saved(met_in_tiles(clusters, marks.select("node", F.lit(1).alias("size"))).join(held, "node").groupBy(
-        "root", "one", "two").applyInArrow(_likely_within(percent, miss), "node long").distinct(), "likely-nodes")
-    return links_in_clusters(clusters.join(likely, "node", "left_semi"), sets_of_nodes(docs, sets, likely, width), percent)
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar, and mark one of each group to keep.
 
@@ -198,14 +147,5 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = saved(signed(docs, width, bands_for(percent, miss)), "signed-documents")
-    shared = shared_bands(sets)
-    touched = shared.select("node").union(shared.select("pivot")).distinct()
-    marks = saved(sets.where("signature is not null").select("node", "signature").join(touched, "node", "left_semi")
-                  .dropDuplicates(["node"]), "signatures")
-    pairs = saved(likely_pairs(shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), marks,
-                               percent, miss), "likely-pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    links = saved(verified(pairs, sets_of_nodes(docs, sets, wanted, width), percent), "similar-sets")
-    more = saved(_rest_of_crowded_bands(docs, sets, shared, components(links), marks, width, percent, miss), "similar-sets")
-    found = grouped(sets, components(links.union(more)))
+    found = grouped(sets, linked_sets(docs, sets, shared_bands(sets), Signatures(percent, miss), width, percent))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -1,12 +1,14 @@
 """Links between sets of word shingles: naming sets, exact comparison, and groups of linked sets.
 
 Exact copies of a shingle set are one node.  The ways to find candidates
-differ between joins; each gives rows (key, node) whose nodes may be similar
-when they share a key.  What follows is the same: every candidate is compared
-on its whole set, and the cost stays bounded for keys that very many nodes share.
+differ between joins; each gives nodes that share a key, and a short mark of
+each node that can rule pairs out.  What follows is the same: pairs that the
+marks leave are compared on their whole sets, and the cost stays bounded for
+keys that very many nodes share.
 """
 
 from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,16 @@ TILE_SETS, TILE_SHINGLES = 1_000, 1_000_000
 COLUMNS = 2_048
 
 
+class Marks(Protocol):
+    """Short descriptions of sets that tell which pairs cannot be similar enough."""
+
+    def read(self, column: pa.Array) -> np.ndarray:
+        """One element for each stored mark."""
+
+    def likely(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Positions at which the two sets may be similar enough."""
+
+
 def set_of(text: bytes | None, width: int, hashes: WordHashes) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a text."""
     return np.unique(runs_of_words(hashes.of(words_of(text)), width))
@@ -54,7 +66,7 @@ def sets_of_nodes(docs: DataFrame, named: DataFrame, nodes: DataFrame, width: in
     return saved(found.dropDuplicates(["node"]).withColumn("size", F.size("shingles")), "shingle-sets")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose exact sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
@@ -96,12 +108,8 @@ def _links_within(percent: int) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
-def unsettled_clusters(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """(root, node): nodes of the keys that still span several components, keys with nodes in common together.
-
-    ``shared`` holds (key, node, pivot): each node that shares a key, with the
-    node of that key it was compared with.
-    """
+def _unsettled_clusters(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(root, node): nodes of the keys that still span several components, keys with nodes in common together."""
     members = shared.select("key", "node").union(shared.select("key", "pivot")).distinct()
     root = F.coalesce("root", "node")
     blocks = members.join(roots, "node", "left").groupBy("key").agg(
@@ -109,17 +117,16 @@ def unsettled_clusters(shared: DataFrame, roots: DataFrame) -> DataFrame:
     near = saved(members.join(blocks.where("low < high and n > 2").select("key", "first"), "key").select(
         F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "unsettled-blocks")
     clusters = components(near)
-    return clusters.union(clusters.select("root", "root").distinct())
+    return saved(clusters.union(clusters.select("root", "root").distinct()), "unsettled-clusters")
 
 
-def met_in_tiles(clusters: DataFrame, load: DataFrame) -> DataFrame:
+def _met_in_tiles(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
     """(root, one, two, node): every two nodes of a cluster meet in a group (root, one, two) of bounded size.
 
     A crowded cluster is dealt into tiles, and every two tiles meet: a node is
-    copied once for each tile, never once for each other node.  ``load`` gives
-    the ``size`` of each ``node``.
+    copied once for each tile, never once for each other node.
     """
-    sized = clusters.join(load.select("node", "size"), "node")
+    sized = clusters.join(sizes.select("node", "size"), "node")
     tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("size") / TILE_SHINGLES))
     dealt = sized.join(sized.groupBy("root").agg(tiles.alias("tiles")), "root").select(
         "root", "node", F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"),
@@ -127,10 +134,62 @@ def met_in_tiles(clusters: DataFrame, load: DataFrame) -> DataFrame:
     return dealt.select("root", "node", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"))
 
 
-def links_in_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) among the nodes of every cluster, by exact comparison of all of them."""
-    return met_in_tiles(clusters, sets).join(sets.select("node", "shingles"), "node").groupBy(
+def _likely_pairs(pairs: DataFrame, marked: DataFrame, marks: Marks) -> DataFrame:
+    """The pairs (a, b) that their marks do not rule out."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = pa.array(marks.likely(marks.read(batch.column(2)), marks.read(batch.column(3))), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(i).take(kept) for i in range(2)], ["a", "b"])
+
+    one = marked.select(F.col("node").alias("a"), F.col("mark").alias("of_a"))
+    two = marked.select(F.col("node").alias("b"), F.col("mark").alias("of_b"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b").mapInArrow(rows, "a long, b long")
+
+
+def _likely_within(marks: Marks) -> Callable[[pa.Table], pa.Table]:
+    """A function that finds the nodes of one group with a likely partner outside their own component."""
+    def compare(group: pa.Table) -> pa.Table:
+        component, read = group.column("component").to_numpy(), marks.read(group.column("mark").combine_chunks())
+        found = np.zeros(len(read), bool)
+        for i in range(len(read) - 1):
+            others = i + 1 + np.flatnonzero(component[i + 1:] != component[i])
+            near = others[marks.likely(np.broadcast_to(read[i:i + 1], (len(others), *read.shape[1:])), read[others])]
+            found[near] = True
+            found[i] |= len(near) > 0
+        return pa.table({"node": group.column("node").filter(pa.array(found))})
+
+    return compare
+
+
+def linked_sets(docs: DataFrame, named: DataFrame, shared: DataFrame, marks: Marks, width: int, percent: int) -> DataFrame:
+    """(node, root) for every shingle set with a similar one; ``root`` names its component.
+
+    ``named`` gives ``doc_id``, ``node`` and ``mark`` of every document;
+    repeats of a node may lack the mark.  ``shared`` holds (key, node, pivot):
+    each node that shares a key, with one node of that key.  Those two are
+    compared first.  A key whose nodes then lie in one component has nothing
+    more to tell; in the others, all nodes are compared.  The cost of that grows
+    with the size of clusters of texts that are alike, but not alike enough.
+    """
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        return sets_of_nodes(docs, named, nodes.distinct(), width)
+
+    touched = shared.select("node").union(shared.select("pivot")).distinct()
+    marked = saved(named.where("mark is not null").select("node", "mark").join(touched, "node", "left_semi")
+                   .dropDuplicates(["node"]), "marked-sets")
+    pairs = saved(_likely_pairs(shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), marked, marks),
+                  "likely-pairs")
+    links = saved(_verified(pairs, sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b"))), percent),
+                  "similar-sets")
+    roots = components(links)
+    clusters = _unsettled_clusters(shared, roots)
+    held = marked.join(roots, "node", "left").select("node", "mark", F.coalesce("root", "node").alias("component"))
+    met = _met_in_tiles(clusters, marked.select("node", F.lit(1).alias("size"))).join(held, "node")
+    likely = saved(met.groupBy("root", "one", "two").applyInArrow(_likely_within(marks), "node long").distinct(), "likely-nodes")
+    sets = sets_of(likely)
+    more = _met_in_tiles(clusters.join(likely, "node", "left_semi"), sets).join(sets.select("node", "shingles"), "node").groupBy(
         "root", "one", "two").applyInArrow(_links_within(percent), "a long, b long")
+    return components(links.union(saved(more, "similar-sets")))
 
 
 def grouped(named: DataFrame, roots: DataFrame) -> DataFrame:

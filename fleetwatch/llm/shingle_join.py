@@ -5,8 +5,9 @@ into a wide, sparse bit sketch in which every shingle flips one bit, so the
 Hamming distance of two sketches never exceeds the symmetric difference of the
 sets.  The similarity bounds that difference by some ``d`` for each band of set
 sizes.  A sketch cut into more than ``d`` blocks therefore shares whole blocks
-with every partner, and an equi-join on blocks finds all of them.  Candidates
-are verified on the exact sets.
+with every partner, and an equi-join on blocks finds all of them.  A second, dense sketch
+of each set rules out most chance meetings by the same bound, and the exact
+sets decide.
 """
 
 from collections.abc import Iterator
@@ -19,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.components import components
 from fleetwatch.llm.hashing import WordHashes, mix
-from fleetwatch.llm.set_links import grouped, links_in_clusters, node_of, set_of, sets_of_nodes, unsettled_clusters, verified
+from fleetwatch.llm.set_links import grouped, linked_sets, node_of, set_of
 from fleetwatch.llm.storage import saved
 
 #: Ratio between the largest and the smallest set size of a band.
 BAND = 1.25
+#: Bits of the dense sketch that rules out chance meetings.
+SKETCH = 2_048
 #: Rows in one output batch of the Python stages.
 BATCH = 100_000
 
@@ -90,8 +92,31 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def dense_sketch(shingles: np.ndarray) -> bytes:
+    """The set's size, and the parity of its shingles over SKETCH bits."""
+    odd = np.bincount((mix(shingles) & np.uint64(SKETCH - 1)).astype(np.int64), minlength=SKETCH) & 1
+    return len(shingles).to_bytes(8, "little") + np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+class DenseSketches:
+    """Rules out pairs whose sizes or sketches differ more than those of similar sets can."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+
+    def read(self, column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 1 + SKETCH // 64)
+
+    def likely(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        sizes = one[:, 0].astype(np.int64), other[:, 0].astype(np.int64)
+        size, more = np.minimum(*sizes), np.maximum(*sizes)
+        near = np.flatnonzero(100 * size >= self.percent * more)
+        apart = np.bitwise_count(one[near, 1:] ^ other[near, 1:]).sum(axis=1, dtype=np.int64)
+        return near[apart * (100 + self.percent) <= (100 - self.percent) * (size + more)[near]]
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``node`` (the set's 64-bit name, NULL for an empty set) of each document."""
+    """``doc_id``, ``n_shingles``, ``node`` (the set's 64-bit name, NULL for an empty set) and ``mark`` (its dense sketch)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -99,10 +124,11 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
             nodes = np.array([node_of(s) for s in sets], np.uint64).view(np.int64)
             sizes = np.array([len(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0)], ["doc_id", "n_shingles", "node"])
+                [batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0), pa.array(map(dense_sketch, sets), pa.binary())],
+                ["doc_id", "n_shingles", "node", "mark"])
 
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-        rows, "doc_id long, n_shingles long, node long")
+        rows, "doc_id long, n_shingles long, node long, mark binary")
 
 
 def _keyed_nodes(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -157,24 +183,11 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["key", "node", "pivot"])
 
 
-def similar_sets(docs: DataFrame, named: DataFrame, width: int, percent: int) -> DataFrame:
-    """(node, root) for every shingle set with a similar one; ``root`` names its component.
-
-    First each node is verified against one node of each block it shares.  A
-    block whose nodes then lie in one component has nothing more to tell; in
-    the others, all nodes are compared.  The cost of that grows with the size of
-    clusters of texts that are alike, but not alike enough.
-    """
+def shared_blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(key, node, pivot): each set that shares a strong block with others, next to one set of that block."""
     at = F.when(F.col("leader").isNull(), F.col("key")).otherwise(F.xxhash64("key", "node"))
-    shared = saved(_keyed_nodes(docs, width, percent).repartition(at).sortWithinPartitions("key", "node").mapInArrow(
+    return saved(_keyed_nodes(docs, width, percent).repartition(at).sortWithinPartitions("key", "node").mapInArrow(
         _shared_keys, "key long, node long, pivot long"), "shared-blocks")
-    wanted = shared.select("node").union(shared.select("pivot")).distinct()
-    sets = sets_of_nodes(docs, named, wanted, width)
-    links = saved(verified(shared.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets, percent),
-                  "similar-sets")
-    clusters = unsettled_clusters(shared, components(links))
-    more = saved(links_in_clusters(clusters, sets, percent), "similar-sets")
-    return components(links.union(more))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -191,5 +204,5 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named = saved(shingle_sets(docs, width), "document-sets")
-    roots = similar_sets(docs, named, width, percent)
+    roots = linked_sets(docs, named, shared_blocks(docs, width, percent), DenseSketches(percent), width, percent)
     return grouped(named, roots)
