@@ -62,17 +62,37 @@ def is_json_object(c) -> Column:
     return F.json_object_keys(_col(c)).isNotNull() & ends_with_object(c)
 
 
+def _top_level_text(raw, field: str) -> Column:
+    """The payload's own ``field`` if it is a JSON string; NULL for other types and for text only Spark's lenient reader takes."""
+    value = F.try_variant_get(F.try_parse_json(_col(raw)), f"$.{field}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _strict_json(raw) -> Column:
+    return F.try_parse_json(_col(raw)).isNotNull()
+
+
 def device_id_value(raw, device_id) -> Column:
-    """The parsed device id if the payload gives it as a string or a number; NULL for true, false, objects and lists."""
+    """The parsed device id if the payload gives it as a string or a number; NULL for true, false, objects and lists.
+
+    Only ids that look like another type are read again to learn their type.
+    """
     doubtful = _col(device_id).rlike(r"^(true|false|\{[\s\S]*|\[[\s\S]*)$")
-    quoted = _col(raw).rlike(r"""["']device_id["']\s*:\s*["']""")
-    return F.when(~doubtful | quoted, _col(device_id))
+    quoted = F.when(_strict_json(raw), _top_level_text(raw, "device_id").isNotNull()).otherwise(
+        _col(raw).rlike(r"""["']device_id["']\s*:\s*["']"""))
+    return F.when(F.when(doubtful, quoted).otherwise(F.lit(True)), _col(device_id))
 
 
 def event_time_value(raw, event_time) -> Column:
-    """The parsed event time unless its text lacks a date, such as a bare clock time or year."""
-    undated = _col(raw).rlike(r"""["']event_time["']\s*:\s*["'](?!\s*\d{4}-\d{2}-\d{2})""")
-    return F.when(~undated, _col(event_time))
+    """The parsed event time unless its text lacks a date, such as a bare clock time or year.
+
+    A search of the text finds the few payloads with an undated field of that
+    name at any depth; only those are read again, to judge their own field.
+    """
+    suspect = _col(raw).rlike(r"""["']event_time["']\s*:\s*["'](?!\s*\d{4}-\d{2}-\d{2})""")
+    text = _top_level_text(raw, "event_time")
+    dated = F.when(_strict_json(raw), text.isNull() | text.rlike(r"^\s*\d{4}-\d{2}-\d{2}")).otherwise(F.lit(False))
+    return F.when(F.when(suspect, dated).otherwise(F.lit(True)), _col(event_time))
 
 
 def measure_value(c) -> Column:

@@ -42,7 +42,8 @@ def parse_payload(df: DataFrame, column: str = "raw_payload", keep=BRONZE_COLUMN
     typed.  The parsed struct is emitted through a generator
     (``inline(array(...))``): predicates on the parsed fields then stay above
     it, whereas through a plain projection the optimizer would push them
-    into the scan and repeat the JSON parse once per referenced field.
+    into the scan and repeat the JSON parse once per referenced field.  The
+    checks of the parsed values leave through a second generator for the same reason.
     """
     kept = [c for c in keep if c in df.columns]
     parsed = df.select(*kept, F.col(column).alias("_raw"), F.inline(F.array(parse_payload_column(column))))
@@ -52,7 +53,8 @@ def parse_payload(df: DataFrame, column: str = "raw_payload", keep=BRONZE_COLUMN
         **{m: measure_value(F.col(m)) for m in MEASURES},
         "injected_anomaly": F.col("injected_anomaly"),
     }
-    return parsed.select(*kept, *[F.when(ends_with_object("_raw"), value).alias(name) for name, value in fields.items()])
+    judged = F.struct(*[value.alias(name) for name, value in fields.items()])
+    return parsed.select(*kept, F.inline(F.array(F.when(ends_with_object("_raw"), judged))))
 
 
 def _nonfinite(c: Column) -> Column:
@@ -155,7 +157,7 @@ def deduplicate(df: DataFrame, keys=("device_id", "event_time"),
         return src.dropDuplicates(list(keys)).select(*columns)
     rest = [c for c in columns if c not in keys]
     order = [c for c in order_by if c in df.columns]
-    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
+    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest if c not in order])).alias("_best")
     return df.groupBy(*keys).agg(best).select(
         *[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in rest]
     ).select(*columns)

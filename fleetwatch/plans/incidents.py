@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.operators import incidents
+from fleetwatch.operators import incidents, trends
 from fleetwatch.plans.common import load
 
 
@@ -31,6 +31,11 @@ def backtest_incidents(spark: SparkSession, root: str) -> DataFrame:
     return incidents.backtest_incidents(load(spark, root, "gold_alerts"), load(spark, root, "incidents"))
 
 
+def incident_repair_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Device levels before, during and after each closed incident, to see whether the repair helped."""
+    return trends.repair_effect(load(spark, root, "incidents"), load(spark, root, "silver_readings"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 _MATCH = "lower(trim({c}))"
@@ -104,3 +109,19 @@ SELECT CAST(z.z AS DOUBLE) AS z, (SELECT count(*) FROM incidents) AS incidents,
        coalesce(fl.flagged_rows, 0) AS flagged_rows, coalesce(fl.false_alarm_rows, 0) AS false_alarm_rows
 FROM z LEFT JOIN det ON det.z = CAST(z.z AS DOUBLE) LEFT JOIN fl ON fl.z = CAST(z.z AS DOUBLE)
 """
+
+INCIDENT_REPAIR_EFFECT_SQL = f"""
+WITH p AS (
+  SELECT incident_id, kind, {_MATCH.format(c='device_id')} AS dev, unnest([
+    {{'period': 'before', 'lo': opened_at - INTERVAL 24 HOUR, 'hi': opened_at}},
+    {{'period': 'during', 'lo': opened_at, 'hi': closed_at}},
+    {{'period': 'after', 'lo': closed_at, 'hi': closed_at + INTERVAL 24 HOUR}}], recursive := true)
+  FROM incidents WHERE closed_at > opened_at)
+SELECT p.incident_id, p.period, p.kind, count(s.device_id) AS readings,
+       avg(s.temperature_c) FILTER (WHERE isfinite(s.temperature_c)) AS temp_mean,
+       avg(s.vibration_mm_s) FILTER (WHERE isfinite(s.vibration_mm_s)) AS vib_mean,
+       avg(s.pressure_psi) FILTER (WHERE isfinite(s.pressure_psi)) AS pressure_mean
+FROM p LEFT JOIN silver_readings s
+  ON {_MATCH.format(c='s.device_id')} = p.dev AND s.event_time >= p.lo AND s.event_time < p.hi
+GROUP BY ALL
+"""

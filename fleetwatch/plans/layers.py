@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_Z, WATERMARK_DELAY
 from fleetwatch.functions.columns import utc_day
-from fleetwatch.operators import cleaning, history, rules, stats, topic
+from fleetwatch.operators import cleaning, history, latency, rules, stats, topic
+from fleetwatch.operators.messages import capture_raw
 from fleetwatch.operators.sequence import row_at_rank
 from fleetwatch.plans.common import load, source_path
 from fleetwatch.plans.raw import stats_differ
@@ -118,6 +119,46 @@ def run_all_layers(spark: SparkSession, root: str, z: float = DEFAULT_Z) -> Data
     return read_table(spark, result["paths"]["gold"], schema=GOLD_SCHEMA)
 
 
+def live_detection_with_clock_guard(spark: SparkSession, root: str, z: float = DEFAULT_Z) -> DataFrame:
+    """All three jobs from nothing on an arriving topic, one delivery for each UTC day; returns the alert table.
+
+    Each delivery is new files in the source folder, and a bounded run on the
+    same checkpoints takes them through all layers before the next arrives.
+    Readings from clocks ahead of their arrival are set aside, so that they
+    cannot make the readings of all other devices late.
+    """
+    out = new_work_dir(spark, "live-detection")
+    messages = load(spark, root, "sensor_messages")
+    days = [r[0] for r in messages.select(utc_day("timestamp").alias("day")).distinct().orderBy("day").collect()]
+    for day in days:
+        write_table(messages.where(utc_day("timestamp") == F.lit(day)), f"{out}/topic", mode="append")
+        jobs.run_pipeline(spark, f"{out}/topic", out, source_format="parquet", z=z, available_now=True, clock_guard=True)
+    return read_table(spark, f"{out}/gold", schema=GOLD_SCHEMA) if days else spark.createDataFrame([], GOLD_SCHEMA)
+
+
+def stream_alert_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Detection latency of live alerts over the topic: from the moment a window could close to its emission."""
+    valid = cleaning.valid_readings(capture_raw(load(spark, root, "sensor_messages")))
+    return latency.alert_latency(valid.select("device_id", "event_time", "kafka_timestamp").checkpoint())
+
+
+def correct_late_alerts(spark: SparkSession, root: str, z: float = DEFAULT_Z) -> DataFrame:
+    """Alert rows regraded with the readings that came after their emission.
+
+    The table as live detection left it is written first; merging the
+    corrections replaces outdated rows and adds missing ones.  Merging them
+    again changes nothing.
+    """
+    out = new_work_dir(spark, "correct-alerts")
+    valid = cleaning.valid_readings(load(spark, root, "bronze_readings")).where(~latency.clock_ahead())
+    readings = cleaning.deduplicate(
+        valid, watermark=None, columns=(*cleaning.READING_COLUMNS, "kafka_timestamp")).checkpoint()
+    write_table(latency.alerts_on_time(readings, z), f"{out}/gold")
+    corrections = latency.regraded_windows(readings, z).where("late_readings > 0").checkpoint()
+    write_table(merge_alerts(read_table(spark, f"{out}/gold"), corrections.select(*rules.GOLD_COLUMNS)), f"{out}/gold_corrected")
+    return corrections
+
+
 def stream_dedup_restart(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning stopped after the first half of bronze and restarted on its checkpoint with the rest.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import DEFAULT_Z
 from fleetwatch.functions.columns import canonical_device_id
-from fleetwatch.operators import approx, evaluation, history, rules, stats
+from fleetwatch.operators import approx, evaluation, history, rules, stats, trends
 from fleetwatch.plans.common import load
 
 
@@ -50,6 +50,12 @@ def device_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return history.device_daily_summary(load(spark, root, "silver_readings"), load(spark, root, "gold_alerts"))
 
 
+def device_drift_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Change per day of each device's measures, robust against single wrong days."""
+    return trends.drift(load(spark, root, "silver_readings"))
+
+
+
 def device_inventory(spark: SparkSession, root: str) -> DataFrame:
     """First and last reading, volume, active days and spike share per device id."""
     return history.device_inventory(load(spark, root, "silver_readings"))
@@ -402,3 +408,18 @@ SELECT coalesce(r.window_start, g.window_start) AS window_start, coalesce(r.devi
             ELSE 'present' END AS status
 FROM r FULL OUTER JOIN g ON r.window_start = g.window_start AND r.device_id = g.device_id
 """
+
+DEVICE_DRIFT_TREND_SQL = """
+WITH d AS (
+  SELECT device_id, CAST(timezone('UTC', event_time) AS DATE) AS day,
+         avg(temperature_c) FILTER (WHERE isfinite(temperature_c)) AS t,
+         avg(vibration_mm_s) FILTER (WHERE isfinite(vibration_mm_s)) AS v,
+         avg(pressure_psi) FILTER (WHERE isfinite(pressure_psi)) AS p
+  FROM silver_readings GROUP BY ALL),
+s AS (
+  SELECT a.device_id, median((b.t - a.t) / (b.day - a.day)) AS temp_trend,
+         median((b.v - a.v) / (b.day - a.day)) AS vib_trend, median((b.p - a.p) / (b.day - a.day)) AS pressure_trend
+  FROM d a JOIN d b ON a.device_id = b.device_id AND a.day < b.day GROUP BY 1)
+SELECT device_id, n AS days, temp_trend, vib_trend, pressure_trend
+FROM (SELECT device_id, count(*) AS n FROM d GROUP BY 1) LEFT JOIN s USING (device_id)
+"""

@@ -43,6 +43,8 @@ CASES = [
     (incidents.incident_context_readings, incidents.INCIDENT_CONTEXT_READINGS_SQL),
     (incidents.incident_dedup, incidents.INCIDENT_DEDUP_SQL),
     (incidents.backtest_incidents, incidents.BACKTEST_INCIDENTS_SQL),
+    (incidents.incident_repair_effect, incidents.INCIDENT_REPAIR_EFFECT_SQL),
+    (readings.device_drift_trend, readings.DEVICE_DRIFT_TREND_SQL),
     (raw.partition_load, raw.PARTITION_LOAD_SQL),
     (raw.offset_gaps, raw.OFFSET_GAPS_SQL),
     (raw.redelivery_stats, raw.REDELIVERY_STATS_SQL),
