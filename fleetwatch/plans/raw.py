@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import WATERMARK_SECONDS
 from fleetwatch.functions.columns import floor_time, seconds_between
-from fleetwatch.operators import cleaning, topic
+from fleetwatch.operators import cleaning, repair, topic
 from fleetwatch.operators.messages import WIRE_DECIMALS, encode_messages, order_for_publish, payload_json
 from fleetwatch.operators.rules import detect
 from fleetwatch.operators.sequence import prefix_aggregate
 from fleetwatch.plans.common import load
-from fleetwatch.sources.tables import read_table, write_table
+from fleetwatch.sources.tables import read_table, write_messages, write_table
 from fleetwatch.sources.workspace import new_work_dir
 
 BRONZE_COLUMNS = list(cleaning.BRONZE_COLUMNS)
@@ -65,6 +65,26 @@ def validation_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return per.select(F.inline(outcomes))
 
 
+def requeue_dead_letters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair rejected bronze rows and publish them again; the others stay in a dead-letter table.
+
+    Under ``out``, ``messages`` holds the repaired readings as keyed messages
+    and ``dead_letters`` the rows that no repair makes valid.  Returns the
+    repaired rows.
+    """
+    out = out or new_work_dir(spark, "requeue")
+    annotated = cleaning.annotate(load(spark, root, "bronze_readings")).where(F.col("reason").isNotNull())
+    write_table(annotated, f"{out}/rejected")
+    rejected = read_table(spark, f"{out}/rejected", schema=annotated.schema)
+    write_table(repair.repair_rejects(rejected), f"{out}/repaired")
+    repaired = read_table(spark, f"{out}/repaired")
+    write_messages(encode_messages(repaired).select("key", "value", "topic"), f"{out}/messages", format="parquet")
+    position = ["topic", "partition", "offset"]
+    write_table(rejected.join(repaired.select(*position), position, "left_anti").select(*BRONZE_COLUMNS, "reason"),
+                f"{out}/dead_letters")
+    return repaired
+
+
 def clock_skew_readings(spark: SparkSession, root: str, late_after: int = 300, ahead_after: int = 60) -> DataFrame:
     """Valid bronze rows whose event time is far from broker time: late arrivals and clocks ahead."""
     valid = cleaning.valid_readings(load(spark, root, "bronze_readings"))
