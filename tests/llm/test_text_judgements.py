@@ -243,6 +243,15 @@ def test_runs_that_recur_on_a_host_are_dropped_where_markup_says_nothing(spark):
     assert found == {**dict(enumerate(own)), 99: shared}
 
 
+def test_article_parts_whose_names_only_contain_a_boilerplate_word(spark):
+    kept = ['<p class="share-price">one</p>', '<div class="social-history">two</div>', '<section id="notice-period">three</section>',
+            '<p class="related-work">four</p>']
+    left_out = ['<div class="social-share">five</div>', '<div class="big ad">six</div>', '<p id="newsletter">seven</p>']
+    html = f"<html><body><article>{''.join(kept + left_out)}</article></body></html>"
+    row, = main_text(spark.createDataFrame([(1, "http://a.example/", html)], "page_id long, url string, html string")).collect()
+    assert row["text"] == "one\ntwo\nthree\nfour"
+
+
 def test_runs_that_recur_on_few_pages_of_a_large_host(spark):
     rng = random.Random(12)
     own = [sentence(rng, 15_000, "own", 10 ** 9) for _ in range(12)]
