@@ -44,3 +44,8 @@ def match_device_id(c) -> Column:
 def canonical_device_id(c) -> Column:
     """Canonical device id: trimmed, lower case, every Unicode dash turned into '-'."""
     return F.regexp_replace(match_device_id(c), _DASH, "-")
+
+
+def finite(c) -> Column:
+    """The value, or NULL for NaN and infinities."""
+    return F.when(F.abs(_col(c)) < float("inf"), _col(c))

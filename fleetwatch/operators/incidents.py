@@ -8,12 +8,18 @@ range touches, so no device's rows are ever paired wholesale with its
 incidents.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.columns import match_device_id, seconds_between
+from fleetwatch.config import GRADED
+from fleetwatch.functions.columns import floor_time, match_device_id, seconds_between
+from fleetwatch.functions.rules import mean_ratio_flag
 
 HOUR_US = 3_600 * 1_000_000
+MINUTE_US = 60 * 1_000_000
 BACKTEST_Z = (2.0, 2.5, 3.0, 3.5, 4.0)
 
 
@@ -56,6 +62,11 @@ def incident_copies(incidents: DataFrame, within_seconds: int = 120) -> DataFram
                          seconds_between("opened_at", "_orig_key.opened_at").alias("seconds_after"))
 
 
+def without_copies(incidents: DataFrame) -> DataFrame:
+    """Incidents without the reports that were submitted again."""
+    return incidents.join(incident_copies(incidents).select("incident_id"), "incident_id", "left_anti")
+
+
 def alert_lead_time(incidents: DataFrame, alerts: DataFrame, lookback_hours: int = 6) -> DataFrame:
     """Per incident, the first non-normal window start in the hours before it, and the lead in minutes."""
     inc = incidents.select("incident_id", "device_id", "opened_at",
@@ -154,3 +165,66 @@ def backtest_incidents(alerts: DataFrame, incidents: DataFrame, thresholds=BACKT
                       F.coalesce("detected", F.lit(0)).cast("long").alias("detected"),
                       F.coalesce("flagged_rows", F.lit(0)).cast("long").alias("flagged_rows"),
                       F.coalesce("false_alarm_rows", F.lit(0)).cast("long").alias("false_alarm_rows"))
+
+
+def _level(peak, thresholds):
+    """How many of the ascending thresholds ``peak`` passes; it fires at exactly these."""
+    return sum((F.when(peak(float(z)), 1).otherwise(0) for z in thresholds), F.lit(0))
+
+
+def rule_levels(readings: DataFrame, thresholds=BACKTEST_Z) -> DataFrame:
+    """Device minutes with the number of ``thresholds`` at which each alert rule fires, from one aggregation.
+
+    ``window_mean`` compares a minute's mean with its deviation; ``reading``
+    fires when any reading lies too far from the minute's mean, which the
+    least and greatest value decide.  Minutes with NaN or infinite values of a
+    measure never fire for it.
+    """
+    stats = readings.groupBy("device_id", floor_time("event_time", 60).alias("start")).agg(*[
+        F.struct(F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"), F.min(c).alias("low"), F.max(c).alias("high")).alias(p)
+        for p, c in GRADED])
+
+    def by_mean(z):
+        return reduce(or_, [mean_ratio_flag(f"{p}.mean", f"{p}.std", z) for p, _ in GRADED])
+
+    def by_reading(z):
+        far = []
+        for p, _ in GRADED:
+            s = F.col(p)
+            score = F.greatest((s["high"] - s["mean"]) / s["std"], (s["mean"] - s["low"]) / s["std"])
+            far.append(F.coalesce((s["std"] > 0) & ~F.isnan(score) & (score > z), F.lit(False)))
+        return reduce(or_, far)
+
+    return stats.select(match_device_id("device_id").alias("dev"), F.floor(F.unix_micros("start") / F.lit(MINUTE_US)).cast("long").alias("minute"),
+                        _level(by_mean, thresholds).alias("window_mean"), _level(by_reading, thresholds).alias("reading"))
+
+
+def compare_rules(levels: DataFrame, incidents: DataFrame, thresholds=BACKTEST_Z, before_minutes: int = 60) -> DataFrame:
+    """Both alert rules at each threshold: incidents they announced, minutes they flagged, and false alarms.
+
+    An incident is detected when its device has a flagged minute in the
+    ``before_minutes`` before it; a flagged minute is a false alarm when no
+    incident follows within them.  Minutes start on whole minutes, so both
+    hold for the same pairs of an incident, rounded up to its minute, and a
+    flagged minute.  One equality join finds them, for all thresholds at once.
+    """
+    rules = ("window_mean", "reading")
+    flagged = levels.where("window_mean > 0 or reading > 0").checkpoint()
+    ends = incidents.groupBy(match_device_id("device_id").alias("dev"), F.ceil(F.unix_micros("opened_at") / F.lit(MINUTE_US)).cast("long").alias("opened")).agg(
+        F.count(F.lit(1)).alias("incidents"))
+    ahead = ends.select("*", F.explode(F.sequence(F.col("opened") - before_minutes, F.col("opened") - 1)).alias("minute"))
+    by_rule = lambda *others: F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("level"), *others) for r in rules]))
+    announced = ahead.join(flagged, ["dev", "minute"]).groupBy("dev", "opened", "incidents").agg(*[F.max(r).alias(r) for r in rules])
+    detected = announced.select(by_rule(F.col("incidents").alias("detected"))).withColumns({"flagged": F.lit(0), "false_alarms": F.lit(0)})
+    followed = ahead.select("dev", "minute", F.lit(0).alias("alone")).distinct()
+    alarms = flagged.join(followed, ["dev", "minute"], "left").select(
+        by_rule(F.lit(0).alias("detected"), F.lit(1).alias("flagged"), F.coalesce("alone", F.lit(1)).alias("false_alarms")))
+    none = levels.sparkSession.createDataFrame([(r, len(thresholds), 0, 0, 0) for r in rules], "rule string, level int, detected long, flagged int, false_alarms int")
+    reached = none.unionByName(detected).unionByName(alarms).groupBy("rule", "level").agg(
+        *[F.sum(c).alias(c) for c in ("detected", "flagged", "false_alarms")])
+    steps = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(float(z)).alias("z")) for i, z in enumerate(thresholds)])
+    at = lambda c: F.sum(F.when(F.col("level") >= F.col("step"), F.col(c)).otherwise(0)).cast("long")
+    total = incidents.agg(F.count(F.lit(1))).scalar()
+    return reached.select("*", F.inline(steps)).groupBy("rule", "z").agg(
+        at("detected").alias("detected"), at("flagged").alias("flagged_windows"), at("false_alarms").alias("false_alarm_windows")).select(
+        "rule", "z", total.alias("incidents"), "detected", "flagged_windows", "false_alarm_windows")

@@ -1,8 +1,9 @@
 """Jobs that score the alert layer against technicians' incident reports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetwatch.operators import incidents, trends
+from fleetwatch.operators import cleaning, incidents, trends
 from fleetwatch.plans.common import load
 
 
@@ -36,6 +37,21 @@ def incident_repair_effect(spark: SparkSession, root: str) -> DataFrame:
     return trends.repair_effect(load(spark, root, "incidents"), load(spark, root, "silver_readings"))
 
 
+def fault_signatures(spark: SparkSession, root: str) -> DataFrame:
+    """How the measures move in the 24 hours before each kind of fault, to learn which warns of which."""
+    return trends.fault_signatures(load(spark, root, "incidents"), load(spark, root, "silver_readings"))
+
+
+def replay_rules_on_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Raw history cleaned again and graded by both alert rules, scored against the incidents of its time range."""
+    bronze = load(spark, root, "bronze_readings")
+    span = bronze.agg(F.min("kafka_timestamp").alias("first"), F.max("kafka_timestamp").alias("last"))
+    reported = incidents.without_copies(load(spark, root, "incidents")).where(
+        F.col("opened_at").between(span.select("first").scalar(), span.select("last").scalar()))
+    readings = cleaning.deduplicate(cleaning.valid_readings(bronze), watermark=None)
+    return incidents.compare_rules(incidents.rule_levels(readings), reported)
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 _MATCH = "lower(trim({c}))"
@@ -125,3 +141,24 @@ FROM p LEFT JOIN silver_readings s
   ON {_MATCH.format(c='s.device_id')} = p.dev AND s.event_time >= p.lo AND s.event_time < p.hi
 GROUP BY ALL
 """
+
+FAULT_SIGNATURES_SQL = f"""
+WITH i AS (SELECT incident_id, kind, opened_at, {_MATCH.format(c='device_id')} AS dev FROM incidents
+           WHERE incident_id NOT IN (SELECT incident_id FROM ({INCIDENT_DEDUP_SQL}))),
+r AS (SELECT {_MATCH.format(c='device_id')} AS dev, event_time,
+             CASE WHEN isfinite(temperature_c) THEN temperature_c END AS t,
+             CASE WHEN isfinite(vibration_mm_s) THEN vibration_mm_s END AS v,
+             CASE WHEN isfinite(pressure_psi) THEN pressure_psi END AS p
+      FROM silver_readings),
+u AS (SELECT dev, avg(t) AS tm, CASE WHEN min(t) < max(t) THEN stddev_samp(t) END AS ts,
+             avg(v) AS vm, CASE WHEN min(v) < max(v) THEN stddev_samp(v) END AS vs,
+             avg(p) AS pm, CASE WHEN min(p) < max(p) THEN stddev_samp(p) END AS ps
+      FROM r GROUP BY dev),
+h AS (SELECT i.incident_id, i.kind, g.h AS hours_before, avg((t - tm) / ts) AS t, avg((v - vm) / vs) AS v, avg((p - pm) / ps) AS p
+      FROM i CROSS JOIN range(1, 25) AS g(h) JOIN r ON r.dev = i.dev
+       AND r.event_time >= i.opened_at - to_hours(g.h) AND r.event_time < i.opened_at - to_hours(g.h - 1)
+      JOIN u ON u.dev = r.dev GROUP BY ALL)
+SELECT kind, CAST(hours_before AS INTEGER) AS hours_before, count(*) AS incidents,
+       avg(t) AS temp_deviation, avg(v) AS vib_deviation, avg(p) AS pressure_deviation
+FROM h GROUP BY kind, hours_before
+"""

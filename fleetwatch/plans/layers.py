@@ -12,6 +12,8 @@ from fleetwatch.config import DEFAULT_Z, WATERMARK_DELAY
 from fleetwatch.functions.columns import utc_day
 from fleetwatch.operators import cleaning, history, latency, rules, stats, topic
 from fleetwatch.operators.messages import capture_raw
+from fleetwatch.operators.notifications import NOTIFICATION_SCHEMA
+from fleetwatch.operators.past_hour import PAST_ALERT_SCHEMA
 from fleetwatch.operators.sequence import row_at_rank
 from fleetwatch.plans.common import load, source_path
 from fleetwatch.plans.raw import stats_differ
@@ -159,6 +161,22 @@ def correct_late_alerts(spark: SparkSession, root: str, z: float = DEFAULT_Z) ->
     return corrections
 
 
+def alert_notifications(spark: SparkSession, root: str, repeat_seconds: int = 3_600) -> DataFrame:
+    """Notifications for technicians from the stream of alert rows: once for each problem, again when it worsens or lasts."""
+    out = new_work_dir(spark, "notifications")
+    jobs.notify(spark, source_path(root, "gold_alerts"), f"{out}/notifications", f"{out}/_checkpoints/notifications",
+                repeat_seconds=repeat_seconds, available_now=True)
+    return read_table(spark, f"{out}/notifications", schema=NOTIFICATION_SCHEMA, recursive=True)
+
+
+def live_rolling_alerts(spark: SparkSession, root: str, z: float = DEFAULT_Z) -> DataFrame:
+    """Alert rows graded live against each device's own past hour, for minutes closed by the watermark."""
+    out = new_work_dir(spark, "rolling-alerts")
+    jobs.detect_against_past(spark, source_path(root, "silver_readings"), f"{out}/alerts", f"{out}/_checkpoints/alerts",
+                             z=z, available_now=True)
+    return read_table(spark, f"{out}/alerts", schema=PAST_ALERT_SCHEMA, recursive=True)
+
+
 def stream_dedup_restart(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning stopped after the first half of bronze and restarted on its checkpoint with the rest.
 
@@ -466,3 +484,25 @@ SELECT *, CAST(make_timestamp(epoch_us(event_time) // 86400000000 * 86400000000)
 COMPACT_TABLE_SQL = """
 SELECT * FROM bronze_readings
 """
+
+LIVE_ROLLING_ALERTS_SQL = """
+WITH r AS (
+  SELECT device_id, date_trunc('minute', event_time) AS st,
+         CASE WHEN isfinite(temperature_c) THEN temperature_c END AS t,
+         CASE WHEN isfinite(vibration_mm_s) THEN vibration_mm_s END AS v
+  FROM silver_readings),
+m AS (SELECT device_id, st, avg(t) AS temp_mean, avg(v) AS vib_mean, min(t) AS t0, max(t) AS t1, min(v) AS v0, max(v) AS v1
+      FROM r GROUP BY ALL
+      HAVING st + INTERVAL 1 MINUTE <= (SELECT max(event_time) FROM silver_readings) - INTERVAL 5 MINUTE),
+b AS (SELECT m.device_id, m.st, avg(r.t) AS temp_base, stddev_samp(r.t) AS temp_base_std, min(r.t) < max(r.t) AS t_varies,
+             avg(r.v) AS vib_base, stddev_samp(r.v) AS vib_base_std, min(r.v) < max(r.v) AS v_varies
+      FROM m LEFT JOIN r ON r.device_id = m.device_id AND r.st >= m.st - INTERVAL 1 HOUR AND r.st < m.st
+      GROUP BY ALL),
+f AS (SELECT *, coalesce(t_varies AND greatest(t1 - temp_base, temp_base - t0) > 3 * temp_base_std, false) AS tf,
+             coalesce(v_varies AND greatest(v1 - vib_base, vib_base - v0) > 3 * vib_base_std, false) AS vf
+      FROM m JOIN b USING (device_id, st))
+SELECT {'start': st, 'end': st + INTERVAL 1 MINUTE} AS "window", device_id, temp_mean, temp_base, temp_base_std,
+       vib_mean, vib_base, vib_base_std, tf AS is_temp_anomaly, vf AS is_vibration_anomaly,
+       CASE WHEN tf AND vf THEN 'critical' WHEN tf OR vf THEN 'warning' ELSE 'normal' END AS alert_severity
+FROM f
+"""

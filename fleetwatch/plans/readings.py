@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.config import DEFAULT_Z
+from fleetwatch.config import DEFAULT_Z, MEASURES
 from fleetwatch.functions.columns import canonical_device_id
-from fleetwatch.operators import approx, evaluation, history, rules, stats, trends
+from fleetwatch.operators import approx, evaluation, history, rules, series, stats, trends
 from fleetwatch.plans.common import load
 
 
@@ -136,6 +136,11 @@ def device_id_variants(spark: SparkSession, root: str) -> DataFrame:
     return forms.join(multi, "canonical", "left_semi")
 
 
+def regular_device_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's measures at regular ten-second times, on straight lines between its readings."""
+    return series.regular_series(load(spark, root, "silver_readings"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what each job returns.
 
 def _minute_sql(col: str = "event_time", micros: int = 60_000_000) -> str:
@@ -423,3 +428,23 @@ s AS (
 SELECT device_id, n AS days, temp_trend, vib_trend, pressure_trend
 FROM (SELECT device_id, count(*) AS n FROM d GROUP BY 1) LEFT JOIN s USING (device_id)
 """
+
+
+def _series_sql(measure: str) -> str:
+    return f"""
+  SELECT device_id, make_timestamptz(g * 10000000) AS grid_time, '{measure}' AS measure,
+         CASE WHEN g * 10000000 = us THEN v ELSE v + (next_v - v) * (g * 10000000 - us) / (next_us - us) END AS v
+  FROM (SELECT *, unnest(range((us + 9999999) // 10000000,
+                               CASE WHEN next_us - us < 300000000 THEN (next_us + 9999999) // 10000000
+                                    ELSE us // 10000000 + 1 END)) AS g
+        FROM (SELECT *, lead(us) OVER w AS next_us, lead(v) OVER w AS next_v
+              FROM (SELECT device_id, epoch_us(event_time) AS us, avg(DISTINCT {measure}) AS v
+                    FROM silver_readings WHERE isfinite({measure}) GROUP BY ALL)
+              WINDOW w AS (PARTITION BY device_id ORDER BY us)))"""
+
+
+REGULAR_DEVICE_SERIES_SQL = f"""
+WITH l AS ({" UNION ALL ".join(_series_sql(m) for m in MEASURES)})
+SELECT device_id, grid_time, {", ".join(f"max(v) FILTER (WHERE measure = '{m}') AS {m}" for m in MEASURES)}
+FROM l GROUP BY device_id, grid_time
+"""

@@ -44,6 +44,9 @@ CASES = [
     (incidents.incident_dedup, incidents.INCIDENT_DEDUP_SQL),
     (incidents.backtest_incidents, incidents.BACKTEST_INCIDENTS_SQL),
     (incidents.incident_repair_effect, incidents.INCIDENT_REPAIR_EFFECT_SQL),
+    (incidents.fault_signatures, incidents.FAULT_SIGNATURES_SQL),
+    (readings.regular_device_series, readings.REGULAR_DEVICE_SERIES_SQL),
+    (layers.live_rolling_alerts, layers.LIVE_ROLLING_ALERTS_SQL),
     (readings.device_drift_trend, readings.DEVICE_DRIFT_TREND_SQL),
     (raw.partition_load, raw.PARTITION_LOAD_SQL),
     (raw.offset_gaps, raw.OFFSET_GAPS_SQL),
