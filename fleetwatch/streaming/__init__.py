@@ -8,8 +8,10 @@ its processing-time trigger.
 
 from fleetwatch.streaming.jobs import (
     detect,
+    detect_against_past,
     detect_from_bronze,
     ingest,
+    notify,
     refine,
     replay_by_batch,
     resume_ingest,
@@ -19,8 +21,10 @@ from fleetwatch.streaming.jobs import (
 
 __all__ = [
     "detect",
+    "detect_against_past",
     "detect_from_bronze",
     "ingest",
+    "notify",
     "refine",
     "replay_by_batch",
     "resume_ingest",
