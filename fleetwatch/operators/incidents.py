@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from fleetwatch.config import GRADED
 from fleetwatch.functions.columns import floor_time, match_device_id, seconds_between
-from fleetwatch.functions.rules import mean_ratio_flag
 
 HOUR_US = 3_600 * 1_000_000
 MINUTE_US = 60 * 1_000_000
@@ -167,9 +166,9 @@ def backtest_incidents(alerts: DataFrame, incidents: DataFrame, thresholds=BACKT
                       F.coalesce("false_alarm_rows", F.lit(0)).cast("long").alias("false_alarm_rows"))
 
 
-def _level(peak, thresholds):
-    """How many of the ascending thresholds ``peak`` passes; it fires at exactly these."""
-    return sum((F.when(peak(float(z)), 1).otherwise(0) for z in thresholds), F.lit(0))
+def _level(fires, thresholds):
+    """At how many of the thresholds a rule fires; with ascending ones, these are the first."""
+    return F.size(F.filter(F.array(*[F.lit(float(z)) for z in thresholds]), fires))
 
 
 def rule_levels(readings: DataFrame, thresholds=BACKTEST_Z) -> DataFrame:
@@ -185,7 +184,7 @@ def rule_levels(readings: DataFrame, thresholds=BACKTEST_Z) -> DataFrame:
         for p, c in GRADED])
 
     def by_mean(z):
-        return reduce(or_, [mean_ratio_flag(f"{p}.mean", f"{p}.std", z) for p, _ in GRADED])
+        return reduce(or_, [F.coalesce(F.abs(f"{p}.mean") > z * F.col(f"{p}.std"), F.lit(False)) for p, _ in GRADED])
 
     def by_reading(z):
         far = []
