@@ -18,7 +18,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.storage import saved, shuffles_freed
+from fleetwatch.llm.storage import saved
 
 #: Share of its terms that each subset of the lexicon keeps: small subsets suit long texts, large ones short texts.
 RATES = (1 / 8, 1 / 32, 1 / 128, 1 / 512) * 16
@@ -63,9 +63,8 @@ def lexicon(docs: DataFrame, rarest: float, commonest: float) -> Broadcast:
     number of distinct terms in a document, divided by ``rarest``.
     """
     rows = docs.count()
-    band = document_frequencies(docs).where(F.col("n").between(rarest * rows, commonest * rows)).select("term")
-    with shuffles_freed(docs.sparkSession):
-        return docs.sparkSession.sparkContext.broadcast(frozenset(r[0] for r in band.collect()))
+    band = saved(document_frequencies(docs).where(F.col("n").between(rarest * rows, commonest * rows)).select("term"), "lexicon")
+    return docs.sparkSession.sparkContext.broadcast(frozenset(r[0] for r in band.collect()))
 
 
 class Fingerprints:
