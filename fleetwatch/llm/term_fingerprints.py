@@ -22,8 +22,6 @@ from fleetwatch.llm.storage import saved
 
 #: Share of its terms that each subset of the lexicon keeps: small subsets suit long texts, large ones short texts.
 RATES = (1 / 8, 1 / 32, 1 / 128, 1 / 512) * 16
-#: A text with fewer terms in the band is fingerprinted by all its terms.
-LEAST_TERMS = 8
 #: Subsets that must hold terms before their agreement is trusted.
 LEAST_WITNESSES = 16
 #: Terms that a task counts or remembers before it starts afresh.
@@ -85,11 +83,13 @@ class Fingerprints:
         return found
 
     def of(self, text: str) -> np.ndarray:
-        """A 16-bit hash for each subset; 0 where the text has no term."""
+        """A 16-bit hash for each subset; 0 where the text has no term.
+
+        A text without any term of the lexicon is fingerprinted by all its terms.
+        """
         terms = terms_of(text)
-        band = terms & self.kept
         hashes = [0] * len(RATES)
-        for term in sorted(band if len(band) >= LEAST_TERMS else terms):
+        for term in sorted(terms & self.kept or terms):
             data, subsets = self._subsets_of(term)
             for i in subsets:
                 hashes[i] = crc32(data, hashes[i] or 1)

@@ -12,7 +12,7 @@ from fleetwatch.llm.interleaving import interleaved
 from fleetwatch.llm.minhash_groups import least_equal, near_duplicates
 from fleetwatch.llm.mixing import mixed, word_count
 from fleetwatch.llm.shingle_join import similar_documents
-from fleetwatch.llm.term_fingerprints import fingerprints_with_edits
+from fleetwatch.llm.term_fingerprints import Fingerprints, fingerprints_with_edits, lexicon
 
 ODD_TEXTS = [None, "", "  \t\n", "one", "one two three", "ONE two three"]
 
@@ -138,6 +138,23 @@ def test_fingerprints_and_edited_texts(spark):
     assert sum(r["near_edited"] for r in long) > 2 * sum(r["near_next"] for r in long)
 
 
+def test_lexicon_holds_terms_of_middling_rarity(spark):
+    rng = random.Random(11)
+    texts = [" ".join(words(rng, rng.randrange(1, 60), 150)) for _ in range(300)] + [None, ""]
+    counts = Counter(w for t in texts for w in set((t or "").split()))
+    found = lexicon(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5), 0.15, 0.18).value
+    assert found == {w for w, n in counts.items() if 0.15 * len(texts) <= n <= 0.18 * len(texts)}
+    assert 0 < len(found) < len(counts)
+
+
+def test_only_terms_of_the_lexicon_count_where_a_text_has_any():
+    make = Fingerprints(frozenset(["pump", "valve"]))
+    assert (make.of("the pump and a valve") == make.of("Valve or pump of some other kind")).all()
+    assert (make.of("the pump") != make.of("the valve")).any()
+    plain = [make.of(" ".join(f"{a}{i}" for i in range(20))) for a in "xy"]
+    assert plain[0].any() and (plain[0] != plain[1]).any()
+
+
 def test_fingerprints_of_an_empty_table(spark):
     assert fingerprints_with_edits(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
