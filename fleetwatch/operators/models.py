@@ -9,6 +9,7 @@ readings is ever gathered in one task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwatch.functions.columns import floor_time, match_device_id
 from fleetwatch.operators.sequence import prefix_aggregates, row_at_rank
 
 CLIP_MEASURES = ("temperature_c", "vibration_mm_s")
@@ -198,47 +199,64 @@ def spike_classifier(readings: DataFrame, test_fraction: float = 0.15) -> DataFr
     return scored.select("device_id", "event_time", score.alias("score"), (score >= 0.5).alias("predicted"))
 
 
+def _device_hours(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Alert windows by severity and incident reports of every device in every hour in which the fleet was heard of.
+
+    A device without alert rows or reports in an hour has zeros: silence can
+    come before a fault too.
+    """
+    device, zero, one = match_device_id("device_id").alias("device_id"), F.lit(0), F.lit(1)
+    heard = alerts.select(device, floor_time("window.start", 3_600).alias("hour_start"),
+                          (F.col("alert_severity") == "critical").cast("int").alias("critical"),
+                          (F.col("alert_severity") == "warning").cast("int").alias("warning"),
+                          one.alias("windows"), zero.alias("reports"))
+    reported = incidents.select(device, floor_time("opened_at", 3_600).alias("hour_start"),
+                                zero.alias("critical"), zero.alias("warning"), zero.alias("windows"), one.alias("reports"))
+    counts = ["critical", "warning", "windows", "reports"]
+    known = heard.union(reported).groupBy("device_id", "hour_start").agg(
+        *[F.sum(c).cast("double").alias(c) for c in counts]).checkpoint()
+    hours = known.agg(F.collect_set("hour_start")).scalar()
+    every = known.select("device_id").distinct().select("device_id", F.explode(hours).alias("hour_start"))
+    return every.join(known, ["device_id", "hour_start"], "left").fillna(0.0, counts)
+
+
 def incident_risk(alerts: DataFrame, incidents: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """Per device and hour: the learned chance of an incident report in the next hour.
 
-    Features are the device's alert counts by severity over the hour and the
-    three hours before (from the alert table); the label is whether an
-    incident was opened for the device in the following hour.  A logistic
-    regression is trained on the earlier hours and scores the later ones.
+    Every device is scored in every hour, silent ones included.  The features
+    are its alert windows by severity in the hour and the three hours before,
+    and how often it was reported so far.  A logistic regression learns from
+    the earlier hours and scores the later ones.  Reports are rare, so a
+    chance of one half is hardly ever reached: ``predicted`` marks the
+    riskiest device hours, as large a share as had a report in the hours
+    learned from.  ``incident_next_hour`` tells what happened.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    from fleetwatch.functions.columns import floor_time, match_device_id
-
-    hourly = alerts.groupBy(match_device_id("device_id").alias("device_id"),
-                            floor_time("window.start", 3_600).alias("hour_start")).agg(
-        F.count_if(F.col("alert_severity") == "critical").cast("double").alias("critical"),
-        F.count_if(F.col("alert_severity") == "warning").cast("double").alias("warning"),
-        F.count(F.lit(1)).cast("double").alias("windows"))
     hour_us = 3_600 * 1_000_000
-    back = Window.partitionBy("device_id").orderBy(F.unix_micros("hour_start")).rangeBetween(-3 * hour_us, 0)
-    feats = hourly.select("device_id", "hour_start", "critical", "warning", "windows",
-                          F.sum("critical").over(back).alias("critical_4h"),
-                          F.sum("warning").over(back).alias("warning_4h"),
-                          F.sum("windows").over(back).alias("windows_4h"))
-    opened = incidents.select(match_device_id("device_id").alias("device_id"),
-                              (floor_time("opened_at", 3_600) - F.expr("INTERVAL 1 HOUR")).alias("hour_start")
-                              ).distinct().withColumn("label", F.lit(1.0))
-    data = feats.join(opened, ["device_id", "hour_start"], "left").fillna(0.0, ["label"])
-    hours = data.select("hour_start").distinct()
-    n = hours.count()
-    if n == 0:
+    timeline = Window.partitionBy("device_id").orderBy(F.unix_micros("hour_start"))
+    recent, so_far = timeline.rangeBetween(-3 * hour_us, 0), timeline.rowsBetween(Window.unboundedPreceding, 0)
+    counts = ["critical", "warning", "windows"]
+    # reports per hour heard so far, drawn to a low rate while little is known
+    rate = F.log((F.sum("reports").over(so_far) + 1) / (F.count(F.lit(1)).over(so_far) + 24))
+    data = _device_hours(alerts, incidents).select(
+        "device_id", "hour_start", *counts, *[F.sum(c).over(recent).alias(f"{c}_4h") for c in counts], rate.alias("report_rate"),
+        (F.coalesce(F.max("reports").over(timeline.rangeBetween(hour_us, hour_us)), F.lit(0)) > 0).cast("double").alias("label")
+    ).checkpoint()
+    hours = data.agg(F.sort_array(F.collect_set("hour_start")).alias("h"))
+    last = F.greatest(F.lit(1), F.floor(F.size("h") * train_fraction)).cast("int")
+    boundary = hours.select(F.try_element_at("h", last)).first()[0]
+    if boundary is None:
         return alerts.sparkSession.createDataFrame(
             [], "device_id string, hour_start timestamp, risk double, predicted boolean, incident_next_hour boolean")
-    split = hours.withColumn("_i", F.row_number().over(Window.orderBy("hour_start")))
-    boundary = split.where(F.col("_i") == max(1, int(n * train_fraction))).first()["hour_start"]
-    cols = ["critical", "warning", "windows", "critical_4h", "warning_4h", "windows_4h"]
-    assembled = VectorAssembler(inputCols=cols, outputCol="v").transform(data)
-    train = assembled.where(F.col("hour_start") <= F.lit(boundary))
-    model = LogisticRegression(featuresCol="v", labelCol="label", maxIter=50, regParam=0.01).fit(train)
-    scored = model.transform(assembled.where(F.col("hour_start") > F.lit(boundary)))
-    risk = vector_to_array("probability")[1]
-    return scored.select("device_id", "hour_start", risk.alias("risk"), (risk >= 0.5).alias("predicted"),
-                         (F.col("label") > 0).alias("incident_next_hour"))
+    features = [*counts, *[f"{c}_4h" for c in counts], "report_rate"]
+    assembled = VectorAssembler(inputCols=features, outputCol="v").transform(data)
+    learned, later = F.col("hour_start") <= F.lit(boundary), F.col("hour_start") > F.lit(boundary)
+    model = LogisticRegression(featuresCol="v", labelCol="label", maxIter=50, regParam=0.01).fit(assembled.where(learned))
+    scored = model.transform(assembled).withColumn("risk", vector_to_array("probability")[1])
+    share = scored.where(learned).agg(F.avg("label")).first()[0]
+    limit = scored.where(learned).agg(F.percentile_approx("risk", 1.0 - share, 10_000)).first()[0]
+    return scored.where(later).select("device_id", "hour_start", "risk", (F.col("risk") > limit).alias("predicted"),
+                                      (F.col("label") > 0).alias("incident_next_hour"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.operators import models
+from fleetwatch.operators import incidents, models
 from fleetwatch.plans.common import load
 
 
@@ -22,5 +22,5 @@ def spike_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incident_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Chance of an incident report in the next hour per device, from recent alert windows."""
-    return models.incident_risk(load(spark, root, "gold_alerts"), load(spark, root, "incidents"))
+    """Chance of an incident report in the next hour per device, from recent alert windows and earlier reports."""
+    return models.incident_risk(load(spark, root, "gold_alerts"), incidents.without_copies(load(spark, root, "incidents")))

@@ -103,3 +103,37 @@ def test_spike_features_tolerate_zero_means(spark):
     out = {r["event_time"].second: r for r in spike_features(df).collect()}
     assert out[9]["log_vib_ratio"] == 0.0 and out[9]["log_temp_ratio"] > 1.0
     assert out[0]["has_history"] == 0.0
+
+
+def test_incident_risk_beats_chance_on_later_hours(spark, data_dir):
+    out = models.incident_risk_model(spark, f"{data_dir}/sf0.1").toPandas()
+    labels = out["incident_next_hour"].to_numpy()
+    assert _auc(labels, out["risk"].to_numpy()) >= 0.6
+    found = labels[out["predicted"].to_numpy()]
+    assert len(found) and found.mean() > 1.3 * labels.mean()
+
+
+def test_incident_risk_scores_silent_devices_and_learns_from_alerts(spark):
+    import datetime as dt
+
+    from fleetwatch.operators.models import incident_risk
+
+    # made-up week: every fifth hour a device is critical, and a report follows in the next one; "quiet" is heard once
+    start, alerts, reports = dt.datetime(2024, 1, 1), [], []
+    for hour in range(100):
+        for n in range(4):
+            at = start + dt.timedelta(hours=hour)
+            bad = (hour + n) % 5 == 0
+            alerts.append(((at, at + dt.timedelta(minutes=1)), f"d{n}", "critical" if bad else "normal"))
+            if bad and hour < 99:
+                reports.append((f" D{n}", at + dt.timedelta(minutes=80)))
+    alerts.append(((start, start + dt.timedelta(minutes=1)), "quiet", "normal"))
+    out = incident_risk(
+        spark.createDataFrame(alerts, "window struct<start: timestamp, end: timestamp>, device_id string, alert_severity string"),
+        spark.createDataFrame(reports, "device_id string, opened_at timestamp")).toPandas()
+    assert len(out) == 5 * 20 and (out["device_id"] == "quiet").sum() == 20
+    hour = ((out["hour_start"] - pd.Timestamp(start)).dt.total_seconds() // 3600).astype(int)
+    number = out["device_id"].str[1:].where(out["device_id"] != "quiet", "-1").astype(int)
+    follows = (number >= 0) & ((hour + number) % 5 == 0) & (hour < 99)
+    assert (out["incident_next_hour"] == follows).all()
+    assert out.loc[follows, "risk"].min() > out.loc[~follows & (hour < 99), "risk"].max()
