@@ -198,7 +198,11 @@ def train_languages(docs: DataFrame, per_language: int = 1_500, span: int = 12,
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
-    chosen = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang").withColumn("nth", nth).where(
+    known = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    # Only the least hashes can be drawn: of a common language, about twice as many rows as wanted are ranked.
+    reach = known.groupBy("lang").agg((F.lit(2.0 ** 64) * (2 * per_language + 100) / F.count(F.lit(1)) - F.lit(2.0 ** 63)).alias("reach"))
+    ranked = known.join(reach, "lang").where(order.cast("double") <= F.col("reach"))
+    chosen = ranked.withColumn("nth", nth).where(
         F.col("nth") <= per_language).select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")).distinct()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
