@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.arrow_columns import with_columns_from_text
+from fleetwatch.llm.storage import saved
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=.\-]{16,}")
 #: An assigned value: all between quotes, or up to white space or the next quoted string.
@@ -119,9 +120,16 @@ def _described(docs: DataFrame, words: frozenset) -> DataFrame:
 
 
 def dictionary(texts: DataFrame, most: int = 20_000) -> frozenset:
-    """The ``most`` commonest words of four letters or more in ``text``."""
+    """The ``most`` commonest words of four letters or more in ``text``; words seen equally often go by the alphabet.
+
+    How many words have each count tells the least count that is needed, so
+    tasks pass on few other words.
+    """
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z]{4,16}"), 0))).alias("word")
-    counts = texts.select(word).groupBy("word").count().where("count > 1")
+    counts = saved(texts.select(word).groupBy("word").count().where("count > 1"), "word-counts")
+    levels = counts.groupBy("count").agg(F.count(F.lit(1)).alias("n")).withColumn("n", F.sum("n").over(Window.orderBy(F.desc("count"))))
+    enough = levels.where(F.col("n") >= most).agg(F.coalesce(F.max("count"), F.lit(0))).scalar()
+    counts = counts.where(F.col("count") >= enough)
     return frozenset(r[0] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect())
 
 

@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -193,6 +194,18 @@ def test_secrets_among_lookalikes(spark):
     assert found == {(i, at) for i, _, _, at, real in docs if real}
 
 
+def test_dictionary_holds_the_commonest_words(spark):
+    rng = random.Random(4)
+    names = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(80)]
+    texts = [" ".join(rng.choice(names[:rng.randrange(1, 80)]) for _ in range(20)) for _ in range(60)] + [None, "", "only once"]
+    counts = Counter(w for t in texts for w in set((t or "").split()) if len(w) > 3)
+    often = sorted((w for w, n in counts.items() if n > 1), key=lambda w: (-counts[w], w))
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    for most in (1, 10, 37, 1_000):
+        assert dictionary(frame, most) == frozenset(often[:most])
+    assert dictionary(frame.where("text is null")) == frozenset()
+
+
 def test_short_passwords_with_any_characters(spark):
     rng = random.Random(19)
     rows = []
