@@ -5,7 +5,7 @@ from hashlib import blake2b
 import numpy as np
 
 #: Distinct words a task keeps hashed before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 class WordHashes(dict):

@@ -8,11 +8,13 @@ keys that very many nodes share.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from math import ceil
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.components import components
@@ -22,6 +24,10 @@ from fleetwatch.llm.storage import saved
 
 #: Sets, and shingles of sets, in one tile of a crowded cluster.
 TILE_SETS, TILE_SHINGLES = 1_000, 1_000_000
+#: Marks in one tile of a key that very many sets share, and pairs of marks compared at once.
+TILE_MARKS, PAIRS = 4_000, 16_000
+#: Copies of each mark, on average, that one pass over the unsettled keys may shuffle; more copies take more passes.
+PASS_COPIES = 8
 #: Shingles whose owners are compared in one matrix product.
 COLUMNS = 2_048
 
@@ -108,27 +114,25 @@ def _links_within(percent: int) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
-def _unsettled_clusters(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """(root, node): nodes of the keys that still span several components, keys with nodes in common together."""
+def _unsettled_keys(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(root, node): the nodes of each key that still spans several components, once for all keys with the same nodes."""
     members = shared.select("key", "node").union(shared.select("key", "pivot")).distinct()
     root = F.coalesce("root", "node")
-    blocks = members.join(roots, "node", "left").groupBy("key").agg(
-        F.min(root).alias("low"), F.max(root).alias("high"), F.count(F.lit(1)).alias("n"), F.min("node").alias("first"))
-    near = saved(members.join(blocks.where("low < high and n > 2").select("key", "first"), "key").select(
-        F.col("node").alias("a"), F.col("first").alias("b")).distinct(), "unsettled-blocks")
-    clusters = components(near)
-    return saved(clusters.union(clusters.select("root", "root").distinct()), "unsettled-clusters")
+    keys = members.join(roots, "node", "left").groupBy("key").agg(
+        F.min(root).alias("low"), F.max(root).alias("high"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all"))
+    chosen = keys.where("low < high and n > 2").groupBy("n", "all").agg(F.min("key").alias("key")).select("key")
+    return saved(members.join(chosen, "key").select(F.col("key").alias("root"), "node"), "unsettled-keys")
 
 
-def _met_in_tiles(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
+def _met_in_tiles(clusters: DataFrame, tiles: Column) -> DataFrame:
     """(root, one, two, node): every two nodes of a cluster meet in a group (root, one, two) of bounded size.
 
+    ``tiles`` aggregates the rows of a cluster to the number of its tiles.
+
     A crowded cluster is dealt into tiles, and every two tiles meet: a node is
     copied once for each tile, never once for each other node.
     """
-    sized = clusters.join(sizes.select("node", "size"), "node")
-    tiles = F.ceil(F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("size") / TILE_SHINGLES))
-    dealt = sized.join(sized.groupBy("root").agg(tiles.alias("tiles")), "root").select(
+    dealt = clusters.join(clusters.groupBy("root").agg(F.ceil(tiles).alias("tiles")), "root").select(
         "root", "node", F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other"))
     return dealt.select("root", "node", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"))
@@ -146,19 +150,49 @@ def _likely_pairs(pairs: DataFrame, marked: DataFrame, marks: Marks) -> DataFram
     return pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b").mapInArrow(rows, "a long, b long")
 
 
-def _likely_within(marks: Marks) -> Callable[[pa.Table], pa.Table]:
-    """A function that finds the nodes of one group with a likely partner outside their own component."""
-    def compare(group: pa.Table) -> pa.Table:
-        component, read = group.column("component").to_numpy(), marks.read(group.column("mark").combine_chunks())
-        found = np.zeros(len(read), bool)
-        for i in range(len(read) - 1):
-            others = i + 1 + np.flatnonzero(component[i + 1:] != component[i])
-            near = others[marks.likely(np.broadcast_to(read[i:i + 1], (len(others), *read.shape[1:])), read[others])]
-            found[near] = True
-            found[i] |= len(near) > 0
-        return pa.table({"node": group.column("node").filter(pa.array(found))})
+def _likely_links(component: np.ndarray, read: np.ndarray, marks: Marks) -> list[tuple[int, int]]:
+    """Likely pairs of different components, as few as connect all nodes that such pairs connect."""
+    own, links = np.arange(len(read)), []
+    label, step = own.copy(), max(1, PAIRS // len(read))
+    for low in range(0, len(read) - 1, step):
+        part = slice(low, low + step)
+        one, other = np.nonzero((own[part, None] < own) & (component[part, None] != component) & (label[part, None] != label))
+        near = marks.likely(read[one + low], read[other])
+        for a, b in zip((one[near] + low).tolist(), other[near].tolist()):
+            if label[a] != label[b]:
+                label[label == label[b]] = label[a]
+                links.append((a, b))
+    return links
 
-    return compare
+
+def _likely_within(marks: Marks) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that reads rows sorted by group and links the likely pairs of each group."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+
+        def linked(table: pa.Table) -> pa.RecordBatch:
+            group, node, component = (table.column(i).to_numpy() for i in range(3))
+            read, links = marks.read(table.column(3)), []
+            cuts = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1), len(group)]
+            for start, end in zip(cuts, cuts[1:]):
+                links += [(start + a, start + b) for a, b in _likely_links(component[start:end], read[start:end], marks)]
+            ends = np.array(links, np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(node[ends[:, i]]) for i in range(2)], ["a", "b"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, table]) if held else table
+            group = held.column(0).to_numpy()
+            last = int(np.searchsorted(group, group[-1]))
+            if last:
+                yield linked(held.slice(0, last))
+                held = held.slice(last)
+        if held:
+            yield linked(held)
+
+    return rows
 
 
 def linked_sets(docs: DataFrame, named: DataFrame, shared: DataFrame, marks: Marks, width: int, percent: int) -> DataFrame:
@@ -168,8 +202,9 @@ def linked_sets(docs: DataFrame, named: DataFrame, shared: DataFrame, marks: Mar
     repeats of a node may lack the mark.  ``shared`` holds (key, node, pivot):
     each node that shares a key, with one node of that key.  Those two are
     compared first.  A key whose nodes then lie in one component has nothing
-    more to tell; in the others, all nodes are compared.  The cost of that grows
-    with the size of clusters of texts that are alike, but not alike enough.
+    more to tell; in each of the others, the marks of all nodes are compared.
+    Whole sets are compared only among nodes that likely pairs connect, so
+    unlike texts that share common passages never gather in one group.
     """
     def sets_of(nodes: DataFrame) -> DataFrame:
         return sets_of_nodes(docs, named, nodes.distinct(), width)
@@ -182,13 +217,20 @@ def linked_sets(docs: DataFrame, named: DataFrame, shared: DataFrame, marks: Mar
     links = saved(_verified(pairs, sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b"))), percent),
                   "similar-sets")
     roots = components(links)
-    clusters = _unsettled_clusters(shared, roots)
     held = marked.join(roots, "node", "left").select("node", "mark", F.coalesce("root", "node").alias("component"))
-    met = _met_in_tiles(clusters, marked.select("node", F.lit(1).alias("size"))).join(held, "node")
-    likely = saved(met.groupBy("root", "one", "two").applyInArrow(_likely_within(marks), "node long").distinct(), "likely-nodes")
-    sets = sets_of(likely)
-    more = _met_in_tiles(clusters.join(likely, "node", "left_semi"), sets).join(sets.select("node", "shingles"), "node").groupBy(
-        "root", "one", "two").applyInArrow(_links_within(percent), "a long, b long")
+    met = saved(_met_in_tiles(_unsettled_keys(shared, roots), F.count(F.lit(1)) / TILE_MARKS).select(
+        F.xxhash64("root", "one", "two").alias("group"), "node"), "compared-marks")
+    passes, near = max(1, ceil(met.count() / (PASS_COPIES * max(1, marked.count())))), []
+    for i in range(passes):
+        now = met.where(F.pmod(F.xxhash64(F.lit("pass"), "group"), F.lit(passes)) == i).join(held, "node")
+        near.append(saved(now.select("group", "node", "component", "mark").repartition("group").sortWithinPartitions(
+            "group").mapInArrow(_likely_within(marks), "a long, b long"), "likely-links"))
+    likely = components(reduce(DataFrame.union, near))
+    clusters = saved(likely.select("root", "node").union(likely.select("root", "root").distinct()), "likely-clusters")
+    sets = sets_of(clusters.select("node"))
+    tiles = F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("size") / TILE_SHINGLES)
+    more = _met_in_tiles(clusters.join(sets.select("node", "size"), "node"), tiles).join(
+        sets.select("node", "shingles"), "node").groupBy("root", "one", "two").applyInArrow(_links_within(percent), "a long, b long")
     return components(links.union(saved(more, "similar-sets")))
 
 

@@ -27,7 +27,7 @@ LEAST_SURPRISE = 6
 #: Estimated share of toxic documents among those that hold a feature.
 LEAST_PURITY = 0.75
 #: Words a task remembers before it starts afresh.
-HELD_WORDS = 300_000
+HELD_WORDS = 100_000
 
 
 def features_of(word: str) -> list[str]:

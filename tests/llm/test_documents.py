@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwatch.llm import set_links
 from fleetwatch.llm.components import components
 from fleetwatch.llm.interleaving import interleaved
 from fleetwatch.llm.minhash_groups import least_equal, near_duplicates
@@ -107,6 +109,42 @@ def test_one_large_group_of_copies_and_repeated_rows(spark):
     assert Counter(r["component_id"] for r in found) == {0: 300, 500: 2}
 
 
+def test_work_does_not_grow_with_chains_of_unlike_texts(spark, monkeypatch):
+    """Texts that share a passage with the next ones only are compared with those, not with the whole chain."""
+    rng = random.Random(4)
+    passages = [words(rng, 40, of=10 ** 6) for _ in range(90)]
+    rows = [(i, " ".join(w for p in passages[i:i + 3] for w in p)) for i in range(88)]
+    compared, rows_of = [], set_links._met_in_tiles
+
+    def counted(*args):
+        met = rows_of(*args)
+        compared.extend(r["count"] for r in met.groupBy("root", "one", "two").count().collect())
+        return met
+
+    monkeypatch.setattr(set_links, "_met_in_tiles", counted)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert all(r["doc_id"] == r["component_id"] for r in found)
+    assert compared and max(compared) <= 5
+
+
+def test_likely_links_connect_what_all_likely_pairs_connect():
+    class Near:
+        def likely(self, one, other):
+            return np.flatnonzero(abs(one - other) <= 1)
+
+    values = np.random.default_rng(6).permutation(np.repeat(np.arange(0, 900, 3), 4) + np.tile([0, 0, 1, 1], 300))
+    component = np.arange(len(values)) // 2
+    links = set_links._likely_links(component, values, Near())
+    groups = np.arange(len(values))
+    for a, b in links:
+        assert component[a] != component[b] and abs(values[a] - values[b]) <= 1
+        groups[groups == groups[b]] = groups[a]
+    assert len(links) < len(values)
+    for a in range(len(values)):
+        near = (abs(values - values[a]) <= 1) & (component != component[a])
+        assert (groups[near] == groups[a]).all()
+
+
 def test_similar_documents_of_an_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
