@@ -13,7 +13,7 @@ from fleetwatch.llm.components import components
 from fleetwatch.llm.interleaving import interleaved
 from fleetwatch.llm.minhash_groups import least_equal, near_duplicates
 from fleetwatch.llm.mixing import mixed, word_count
-from fleetwatch.llm.shingle_join import similar_documents
+from fleetwatch.llm.shingle_join import DenseSketches, shingle_sets, similar_documents
 from fleetwatch.llm.term_fingerprints import Fingerprints, fingerprints_with_edits, lexicon
 
 ODD_TEXTS = [None, "", "  \t\n", "one", "one two three", "ONE two three"]
@@ -110,10 +110,12 @@ def test_one_large_group_of_copies_and_repeated_rows(spark):
 
 
 def test_work_does_not_grow_with_chains_of_unlike_texts(spark, monkeypatch):
-    """Texts that share a passage with the next ones only are compared with those, not with the whole chain."""
+    """Texts that share keys with the next ones only are compared with those, not with the whole chain."""
     rng = random.Random(4)
-    passages = [words(rng, 40, of=10 ** 6) for _ in range(90)]
-    rows = [(i, " ".join(w for p in passages[i:i + 3] for w in p)) for i in range(88)]
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 30, of=10 ** 6))) for i in range(40)], "doc_id long, text string")
+    named = shingle_sets(docs, 4).localCheckpoint()
+    nodes = [r["node"] for r in named.orderBy("doc_id").collect()]
+    shared = spark.createDataFrame([(k, nodes[k + i], nodes[k]) for k in range(38) for i in (1, 2)], "key long, node long, pivot long")
     compared, rows_of = [], set_links._met_in_tiles
 
     def counted(*args):
@@ -122,9 +124,18 @@ def test_work_does_not_grow_with_chains_of_unlike_texts(spark, monkeypatch):
         return met
 
     monkeypatch.setattr(set_links, "_met_in_tiles", counted)
+    assert set_links.linked_sets(docs, named, shared, DenseSketches(85), 4, 85).count() == 0
+    assert compared and max(compared) == 3
+
+
+def test_many_passes_find_the_same_groups(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [words(rng, 60, of=5000) for _ in range(12)]
+    texts = [[*rng.choice(texts)[:30], *rng.choice(texts)[30:]] for _ in range(60)]
+    rows = list(enumerate(map(" ".join, texts + copies_with_edits(rng, texts, 60))))
+    monkeypatch.setattr(set_links, "PASS_COPIES", 0.5)
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
-    assert all(r["doc_id"] == r["component_id"] for r in found)
-    assert compared and max(compared) <= 5
+    assert Counter(map(tuple, found)) == brute_force_components(rows, 4, 85)
 
 
 def test_likely_links_connect_what_all_likely_pairs_connect():
