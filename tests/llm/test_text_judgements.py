@@ -277,6 +277,35 @@ def test_runs_that_recur_on_few_pages_of_a_large_host(spark):
     assert found == {**{i: own[i] + f"\n{twice}" * (i % 6 == 1) for i in range(12)}, 20: "few words", 21: shared}
 
 
+def test_doubtful_parts_of_articles_are_compared_with_the_host(spark):
+    rng = random.Random(13)
+    letter, quote, price = ("every friday we send the best stories of the week to you", "as the old song has it all that glitters is not gold",
+                            "one share of the company costs as much as a loaf of bread")
+    own = [sentence(rng, 30, "own", 10 ** 6) for _ in range(6)]
+    part = '<div class="newsletter-signup"><h3>Our letter</h3><p>%s</div>' % letter
+    pages = [(i, f"http://h.org/{i}", f"<article><h1>Title {i}</h1>{part}<p>{own[i]}<p>{quote}</article><footer>{quote}</footer>")
+             for i in range(4)]
+    pages.append((4, "http://h.org/4", f'<article><h1>Title 4</h1><p class="share-price">{price}</p></article>'))
+    pages.append((5, "http://h.org/5", f"<div>{own[5]}</div><div>{quote}</div>"))
+    pages += [(i, f"http://copies.org/{i}", f"<div>{own[4]}</div>") for i in range(6, 10)]
+    found = {r["page_id"]: r["text"] for r in main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Title {i}\n{own[i]}\n{quote}" for i in range(4)}, 4: f"Title 4\n{price}", 5: own[5],
+                     **dict.fromkeys(range(6, 10), own[4])}
+
+
+def test_host_of_any_size_equals_one_suffix_array(spark):
+    rng = random.Random(14)
+    phrases = [sentence(rng, rng.randrange(5, 25), "c", 40) for _ in range(40)]
+    texts = [" ".join(rng.choice(phrases) if rng.random() < 0.4 else sentence(rng, 6, "own", 10 ** 6) for _ in range(rng.randrange(1, 40)))
+             for _ in range(60)]
+    expected = [" ".join(w for w, c in zip(t.split(), gone) if not c) for t, gone in zip(texts, repeated_words([t.split() for t in texts]))]
+    pages = spark.createDataFrame([(i, f"http://h.org/{i}", f"<div>{t}") for i, t in enumerate(texts)],
+                                  "page_id long, url string, html string").repartition(5)
+    assert [r["text"] for r in main_text(pages).orderBy("page_id").collect()] == expected
+    assert expected != texts
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(11)
     common = sentence(rng, 12, "c", 10 ** 6).split()
